@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobwatch.clock import run_clock
 from jobwatch.functions import columns as C
 from jobwatch.operators import runs as ops
-from jobwatch.plans import reports
+from jobwatch.plans import analytics, reports
 from jobwatch.session import new_run_dir
 from jobwatch.sources.tables import TableStore, read_table
 
@@ -145,3 +145,108 @@ def blacklist_aging(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "blacklist_inventory"),
         clock.as_of,
     )
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def monthly_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock, window = _report_window(spark, data_dir)
+    return analytics.monthly_failure_summary(_unified(spark, data_dir, window), clock.as_of)
+
+
+def team_failure_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.team_failure_scorecard(reports.failure_report(**_report_inputs(spark, data_dir, None)))
+
+
+def job_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock, window = _report_window(spark, data_dir)
+    return analytics.job_failure_rates(_unified(spark, data_dir, window), clock.as_of)
+
+
+def job_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.job_runtime_stats(_unified(spark, data_dir))
+
+
+def top_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock, window = _report_window(spark, data_dir)
+    return analytics.top_failing_jobs(_unified(spark, data_dir, window), clock.as_of)
+
+
+def rerun_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rerun_orders(_t(spark, data_dir, "run_history"))
+
+
+def daily_run_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_run_volume(_unified(spark, data_dir))
+
+
+def long_running_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.long_running_runs(_unified(spark, data_dir))
+
+
+def frequent_error_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.frequent_error_reasons(_t(spark, data_dir, "job_error"))
+
+
+def node_failure_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.node_failure_load(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog"))
+
+
+def approx_failing_jobs_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_failing_jobs_per_month(_unified(spark, data_dir))
+
+
+def approx_runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_runtime_percentiles(_unified(spark, data_dir))
+
+
+def approx_top_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_top_failing_jobs(_unified(spark, data_dir))
+
+
+def duplicate_job_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_job_names(_t(spark, data_dir, "job_catalog"))
+
+
+def orphan_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.orphan_job_params(_t(spark, data_dir, "job_params"), _t(spark, data_dir, "job_catalog"))
+
+
+def unmatched_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unmatched_error_rows(_t(spark, data_dir, "job_error"), _unified(spark, data_dir))
+
+
+def runs_of_unknown_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.runs_of_unknown_jobs(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog"))
+
+
+def jobs_without_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.jobs_without_runs(_t(spark, data_dir, "job_catalog"), _unified(spark, data_dir))
+
+
+def folder_reservation_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.folder_reservation_ties(
+        reports.latest_folder_reservation(_t(spark, data_dir, "folder_inventory"))
+    )
+
+
+def feed_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock = run_clock(spark, data_dir)
+    return analytics.feed_history_gaps(
+        _t(spark, data_dir, "active_runs"), _t(spark, data_dir, "run_history"), clock.as_of
+    )
+
+
+def stale_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock = run_clock(spark, data_dir)
+    return analytics.stale_blacklist_entries(_t(spark, data_dir, "job_blacklist"), _unified(spark, data_dir), clock.as_of)
+
+
+def compact_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history rewritten as a month-partitioned table."""
+    history = _t(spark, data_dir, "run_history").withColumn("period", C.start_period("start_time"))
+    # One shuffle by month gives one file set per month partition.
+    return _store(spark, "compact_run_history").write(
+        history.repartition("period"), "run_history", partition_by=["period"]
+    )

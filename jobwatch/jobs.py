@@ -17,6 +17,7 @@ from jobwatch.functions import columns as C
 from jobwatch.operators import runs as ops
 from jobwatch.plans import analytics, reports
 from jobwatch.session import new_run_dir
+from jobwatch.sources import definitions, feeds
 from jobwatch.sources.tables import TableStore, read_table
 
 
@@ -250,3 +251,63 @@ def compact_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, "compact_run_history").write(
         history.repartition("period"), "run_history", partition_by=["period"]
     )
+
+
+# ---------------------------------------------------------------- landed documents
+
+
+def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.parse_definitions(definitions.scan_definition_files(_t(spark, data_dir, "definition_files")))
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.parse_pages(_t(spark, data_dir, "feed_pages"))
+
+
+def scan_definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.scan_definition_files(_t(spark, data_dir, "definition_files"))
+
+
+def extract_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.extract_jobs(_definitions(spark, data_dir))
+
+
+def extract_jobs_no_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.extract_jobs(_definitions(spark, data_dir), inherit=False)
+
+
+def extract_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.extract_job_params(_definitions(spark, data_dir))
+
+
+def definition_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.definition_rejects(_definitions(spark, data_dir))
+
+
+def extract_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.extract_feed_tables(_pages(spark, data_dir))
+
+
+def read_active_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_active_feed(feeds.extract_feed_tables(_pages(spark, data_dir)))
+
+
+def read_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History listings of yesterday and today, every application."""
+    clock = run_clock(spark, data_dir)
+    return feeds.read_history_feed(
+        feeds.extract_feed_tables(_pages(spark, data_dir)), "", clock.yesterday, clock.as_of
+    )
+
+
+def read_blacklist_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_blacklist_feed(feeds.extract_feed_tables(_pages(spark, data_dir)))
+
+
+def feed_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.feed_page_rejects(_pages(spark, data_dir))
+
+
+def blacklist_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = _pages(spark, data_dir)
+    return reports.blacklist_feed_changes(parsed, feeds.read_blacklist_feed(feeds.extract_feed_tables(parsed)))

@@ -307,3 +307,27 @@ def blacklist_aging(blacklist: DataFrame, catalog: DataFrame, inventory: DataFra
         "project_name",
         C.days_in_blacklist("register_date", as_of).alias("days_in_blacklist"),
     ).distinct()
+
+
+def blacklist_feed_changes(parsed_pages: DataFrame, blacklist_rows: DataFrame) -> DataFrame:
+    """Jobs each blacklist listing adds or removes compared with the previous one.
+
+    Listings are ordered by fetch time, then page id; a listing with no rows
+    is an empty set. The page order is a window over one row per listing
+    page, a table that grows with the number of fetches, not with the rows.
+    """
+    pages = (
+        parsed_pages.where((F.col("feed") == "blacklist") & F.col("has_table"))
+        .select("page_id", "fetched_at")
+        .distinct()
+    )
+    order = Window.orderBy("fetched_at", "page_id")
+    pages = pages.withColumn("_prev", F.lag("page_id").over(order)).where(F.col("_prev").isNotNull())
+    members = blacklist_rows.where(F.col("job_name").isNotNull()).select("page_id", "job_name").distinct()
+    prev_members = members.select(F.col("page_id").alias("_prev"), "job_name")
+    current = pages.join(members, "page_id")
+    before = pages.join(prev_members, "_prev")
+    added = current.join(prev_members, ["_prev", "job_name"], "left_anti").withColumn("change", F.lit("added"))
+    removed = before.join(members, ["page_id", "job_name"], "left_anti").withColumn("change", F.lit("removed"))
+    cols = ["page_id", "fetched_at", "job_name", "change"]
+    return added.select(*cols).unionByName(removed.select(*cols))

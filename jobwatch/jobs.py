@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from jobwatch.clock import run_clock
 from jobwatch.functions import columns as C
+from jobwatch.operators import merges
 from jobwatch.operators import runs as ops
-from jobwatch.plans import analytics, reports
+from jobwatch.plans import analytics, monitoring, reports
+from jobwatch.plans import catalog as catalog_sync
 from jobwatch.session import new_run_dir
 from jobwatch.sources import definitions, feeds
 from jobwatch.sources.tables import TableStore, read_table
@@ -311,3 +313,153 @@ def feed_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _pages(spark, data_dir)
     return reports.blacklist_feed_changes(parsed, feeds.read_blacklist_feed(feeds.extract_feed_tables(parsed)))
+
+
+# ---------------------------------------------------------------- definition sync
+
+
+def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return definitions.snapshot_jobs(definitions.extract_jobs(_definitions(spark, data_dir)))
+
+
+def changed_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_sync.changed_job_definitions(_snapshot(spark, data_dir), _t(spark, data_dir, "job_catalog"))
+
+
+def changed_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    snap, _ = catalog_sync.snapshot_params(_definitions(spark, data_dir), _t(spark, data_dir, "job_catalog"))
+    return catalog_sync.changed_job_params(snap, _t(spark, data_dir, "job_params"))
+
+
+def assign_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh ids for job names of the exports that the catalog does not hold."""
+    names = definitions.extract_jobs(_definitions(spark, data_dir))
+    return catalog_sync.new_job_ids(names, _t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "run_history"))
+
+
+def _sync_catalog(spark: SparkSession, data_dir: str, store: TableStore):
+    clock = run_clock(spark, data_dir)
+    parsed = store.write(_definitions(spark, data_dir), "_parsed_definitions")
+    result = catalog_sync.sync_job_catalog(
+        parsed, _t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "run_history"), clock.now
+    )
+    store.write(result.rejects, "definition_rejects")
+    catalog = store.write(result.catalog, "job")
+    return clock, parsed, result, catalog
+
+
+def sync_job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next job table from the export snapshot; also writes the rejected files
+    and the parameter table without the parameters of dropped jobs."""
+    store = _store(spark, "sync_job_catalog")
+    _, _, result, catalog = _sync_catalog(spark, data_dir, store)
+    store.write(catalog_sync.prune_params_of_removed(_t(spark, data_dir, "job_params"), result.removed_ids), "job_params")
+    return catalog
+
+
+def _sync_params(spark, data_dir, store, clock, parsed, result, catalog) -> DataFrame:
+    snap, unknown = catalog_sync.snapshot_params(parsed, catalog)
+    store.write(unknown, "job_params_unknown_jobs")
+    params = catalog_sync.sync_job_params(snap, _t(spark, data_dir, "job_params"), clock.now, result.pruned)
+    return store.write(params, "job_params")
+
+
+def sync_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next parameter table from the export snapshot, against the synced job table."""
+    store = _store(spark, "sync_job_params")
+    clock, parsed, result, catalog = _sync_catalog(spark, data_dir, store)
+    return _sync_params(spark, data_dir, store, clock, parsed, result, catalog)
+
+
+def refresh_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Definition refresh: sync the job table, then the parameters; returns the job table."""
+    store = _store(spark, "refresh_job_definitions")
+    clock, parsed, result, catalog = _sync_catalog(spark, data_dir, store)
+    _sync_params(spark, data_dir, store, clock, parsed, result, catalog)
+    return catalog
+
+
+# ---------------------------------------------------------------- run ingestion
+
+
+def _listing(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
+    parsed = _pages(spark, data_dir)
+    if store is not None:
+        parsed = store.write(parsed, "_parsed_pages")
+        store.write(feeds.feed_page_rejects(parsed), "feed_page_rejects")
+    return parsed, feeds.extract_feed_tables(parsed)
+
+
+def new_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, rows = _listing(spark, data_dir)
+    fresh = monitoring.new_active_runs(feeds.read_active_feed(rows), _t(spark, data_dir, "active_runs"))
+    return fresh.select(
+        "job_name", "order_id", "order_date", "start_time", "end_time", "folder", "application",
+        "sub_application", "host", "run_as", "execution_status",
+    )
+
+
+def ingest_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock = run_clock(spark, data_dir)
+    store = _store(spark, "ingest_active_runs")
+    _, rows = _listing(spark, data_dir, store)
+    nxt = monitoring.ingest_active_runs(
+        feeds.read_active_feed(rows), _t(spark, data_dir, "active_runs"), _t(spark, data_dir, "job_catalog"), clock.now
+    )
+    return store.write(nxt, "active_runs")
+
+
+def ingest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock = run_clock(spark, data_dir)
+    store = _store(spark, "ingest_history_runs")
+    _, rows = _listing(spark, data_dir, store)
+    nxt = monitoring.ingest_history_runs(
+        feeds.read_history_feed(rows), _t(spark, data_dir, "run_history"), _t(spark, data_dir, "job_catalog"), clock.now
+    )
+    return store.write(nxt.withColumn("period", C.start_period("start_time")), "run_history", ["period"]).drop("period")
+
+
+def ingest_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "ingest_blacklist")
+    parsed, rows = _listing(spark, data_dir, store)
+    nxt = monitoring.latest_blacklist(parsed, feeds.read_blacklist_feed(rows), _t(spark, data_dir, "job_catalog"))
+    return store.write(nxt, "job_blacklist")
+
+
+def refresh_run_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily monitoring run: ingest the three feeds, unify runs, rebuild the
+    failure report and select blacklist candidates; returns the candidates."""
+    clock = run_clock(spark, data_dir)
+    store = _store(spark, "refresh_run_monitoring")
+    parsed, rows = _listing(spark, data_dir, store)
+    catalog = _t(spark, data_dir, "job_catalog")
+    blacklist = store.write(
+        monitoring.latest_blacklist(parsed, feeds.read_blacklist_feed(rows), catalog), "job_blacklist"
+    )
+    active = store.write(
+        monitoring.ingest_active_runs(feeds.read_active_feed(rows), _t(spark, data_dir, "active_runs"), catalog, clock.now),
+        "active_runs",
+    )
+    history = store.write(
+        monitoring.ingest_history_runs(
+            feeds.read_history_feed(rows), _t(spark, data_dir, "run_history"), catalog, clock.now
+        ).withColumn("period", C.start_period("start_time")),
+        "run_history",
+        ["period"],
+    ).drop("period")
+    unified = store.write(ops.unify_runs(history, active), "job_execution")
+    inputs = _report_inputs(spark, data_dir, store, runs=unified, blacklist=blacklist)
+    report = store.write(reports.failure_report(**inputs), "job_execution_report")
+    month = unified.where(_month_filter(clock))
+    days = store.write(reports.adjacent_day_jobs(month, clock.as_of), "blacklist_candidates")
+    return store.write(reports.blacklist_candidates(report, days), "job_blacklist_candidates")
+
+
+# ---------------------------------------------------------------- table merges
+
+
+def reload_job_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the error log with the incoming rows, repeats included."""
+    clock = run_clock(spark, data_dir)
+    batch = _t(spark, data_dir, "job_error").drop("create_date", "update_date")
+    return _store(spark, "reload_job_errors").write(merges.reload(batch, clock.now), "job_error")

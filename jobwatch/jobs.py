@@ -16,7 +16,7 @@ from jobwatch.clock import run_clock
 from jobwatch.functions import columns as C
 from jobwatch.operators import merges
 from jobwatch.operators import runs as ops
-from jobwatch.plans import analytics, monitoring, reports
+from jobwatch.plans import analytics, dependencies, monitoring, reports
 from jobwatch.plans import catalog as catalog_sync
 from jobwatch.session import new_run_dir
 from jobwatch.sources import definitions, feeds
@@ -463,3 +463,42 @@ def reload_job_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = run_clock(spark, data_dir)
     batch = _t(spark, data_dir, "job_error").drop("create_date", "update_date")
     return _store(spark, "reload_job_errors").write(merges.reload(batch, clock.now), "job_error")
+
+
+# ---------------------------------------------------------------- dependency graph
+
+
+def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    deps = reports.job_dependencies(_t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "job_params"))
+    return dependencies.dependency_edges(deps)
+
+
+def _closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.dependency_closure(_edges(spark, data_dir))
+
+
+def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _closure(spark, data_dir)
+
+
+def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.dependency_levels(_edges(spark, data_dir))
+
+
+def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.dependency_cycles(_closure(spark, data_dir))
+
+
+def connected_job_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.connected_job_groups(_t(spark, data_dir, "job_catalog"), _closure(spark, data_dir))
+
+
+def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock = run_clock(spark, data_dir)
+    return dependencies.failure_blast_radius(
+        _unified(spark, data_dir, _month_filter(clock)), _closure(spark, data_dir), clock.as_of
+    )
+
+
+def job_impact_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.job_impact_rank(_closure(spark, data_dir))

@@ -20,7 +20,8 @@ from jobwatch.plans import analytics, dependencies, monitoring, reports
 from jobwatch.plans import catalog as catalog_sync
 from jobwatch.session import new_run_dir
 from jobwatch.sources import definitions, feeds
-from jobwatch.sources.tables import TableStore, read_table
+from jobwatch.sources.tables import TableStore, read_table, table_path
+from jobwatch.streaming import feeds as streams
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -502,3 +503,71 @@ def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_impact_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.job_impact_rank(_closure(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _landing(data_dir: str) -> str:
+    return table_path(data_dir, "feed_pages")
+
+
+def stream_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History pages applied as they land; the final table equals one batch ingest."""
+    clock = run_clock(spark, data_dir)
+    root = streams.state_dir(spark, "stream_history_runs", _landing(data_dir), data_dir)
+    tables = streams.run_table_stream(
+        spark,
+        _landing(data_dir),
+        root,
+        {"run_history": _t(spark, data_dir, "run_history").select(*ops.RUN_COLUMNS)},
+        streams.history_pages_applier(_t(spark, data_dir, "job_catalog"), clock.now),
+    )
+    return tables.latest("run_history")
+
+
+def stream_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active pages applied one page at a time as they land."""
+    clock = run_clock(spark, data_dir)
+    root = streams.state_dir(spark, "stream_active_runs", _landing(data_dir), data_dir)
+    tables = streams.run_table_stream(
+        spark,
+        _landing(data_dir),
+        root,
+        {"active_runs": _t(spark, data_dir, "active_runs").select(*ops.RUN_COLUMNS)},
+        streams.active_pages_applier(_t(spark, data_dir, "job_catalog"), clock.now),
+    )
+    return tables.latest("active_runs")
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per failed run as soon as either feed lists it as failed."""
+    root = streams.state_dir(spark, "stream_failure_alerts", _landing(data_dir))
+    return streams.run_alert_stream(spark, _landing(data_dir), root)
+
+
+def stream_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure report kept current as pages land: both run tables are
+    updated per micro-batch and the report is rebuilt from them."""
+    clock = run_clock(spark, data_dir)
+    catalog = _t(spark, data_dir, "job_catalog")
+    apply_history = streams.history_pages_applier(catalog, clock.now)
+    apply_active = streams.active_pages_applier(catalog, clock.now)
+
+    def apply(pages, current):
+        return {**apply_history(pages, current), **apply_active(pages, current)}
+
+    def derive(written):
+        unified = ops.unify_runs(written["run_history"], written["active_runs"])
+        return {"job_execution_report": reports.failure_report(**_report_inputs(spark, data_dir, None, runs=unified))}
+
+    root = streams.state_dir(spark, "stream_failure_report", _landing(data_dir), data_dir)
+    base = {
+        "run_history": _t(spark, data_dir, "run_history").select(*ops.RUN_COLUMNS),
+        "active_runs": _t(spark, data_dir, "active_runs").select(*ops.RUN_COLUMNS),
+    }
+    tables = streams.run_table_stream(spark, _landing(data_dir), root, base, apply, derive=derive)
+    try:
+        return tables.latest("job_execution_report")
+    except LookupError:
+        return derive(base)["job_execution_report"]

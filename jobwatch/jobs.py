@@ -9,6 +9,8 @@ back; the inputs are never overwritten, so a stopped run is simply repeated.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from jobwatch.clock import run_clock
 from jobwatch.functions import columns as C
 from jobwatch.operators import merges
 from jobwatch.operators import runs as ops
-from jobwatch.plans import analytics, dependencies, monitoring, reports
+from jobwatch.plans import analytics, dependencies, models, monitoring, reports
 from jobwatch.plans import catalog as catalog_sync
 from jobwatch.session import new_run_dir
 from jobwatch.sources import definitions, feeds
@@ -571,3 +573,47 @@ def stream_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return tables.latest("job_execution_report")
     except LookupError:
         return derive(base)["job_execution_report"]
+
+
+# ---------------------------------------------------------------- learned scores
+
+
+def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits a failure-risk model on runs before the month of the run day and
+    scores that month's finished runs; saves the model and the scores."""
+    clock = run_clock(spark, data_dir)
+    store = _store(spark, "failure_risk_model")
+    month_start = clock.as_of.replace(day=1)
+    prev_start = (month_start - dt.timedelta(days=1)).replace(day=1)
+    labelled = store.write(
+        models.labelled_runs(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog")), "labelled_runs"
+    )
+    risk = models.train_failure_risk(labelled, month_start.strftime("%Y%m%d"), prev_start.strftime("%Y%m%d"))
+    if risk.model is not None:
+        risk.model.write().overwrite().save(store.path("model"))
+    scores = models.score_failure_risk(risk, labelled, month_start.strftime("%Y%m%d"), month_start.strftime("%Y%m"))
+    return store.write(scores, "failure_risk_scores")
+
+
+def runtime_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration profiles per job, time band and day type, and every run scored against them."""
+    store = _store(spark, "runtime_anomaly_model")
+    profiles, flagged = models.runtime_anomalies(_unified(spark, data_dir))
+    store.write(profiles, "runtime_profiles")
+    return flagged
+
+
+def blacklist_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs ranked by a learned risk of needing the blacklist."""
+    clock = run_clock(spark, data_dir)
+    catalog = _t(spark, data_dir, "job_catalog")
+    names = reports.job_config_names(catalog, _t(spark, data_dir, "job_params"))
+    parsed, rows = _listing(spark, data_dir)
+    listed = (
+        _t(spark, data_dir, "job_blacklist")
+        .select("job_name")
+        .unionByName(monitoring.latest_blacklist(parsed, feeds.read_blacklist_feed(rows), catalog).select("job_name"))
+        .where(F.col("job_name").isNotNull())
+    )
+    features = models.blacklist_features(_unified(spark, data_dir), catalog, names, _closure(spark, data_dir), clock.as_of)
+    return models.blacklist_risk(features, listed)

@@ -86,9 +86,27 @@ def _auc(df: DataFrame, score: str) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC").evaluate(df)
 
 
+def auc_standard_error(auc: float, positives: float, negatives: float) -> float:
+    """Hanley-McNeil standard error of an AUC estimate."""
+    if positives < 1 or negatives < 1:
+        return float("inf")
+    q1 = auc / (2 - auc)
+    q2 = 2 * auc * auc / (1 + auc)
+    var = (auc * (1 - auc) + (positives - 1) * (q1 - auc * auc) + (negatives - 1) * (q2 - auc * auc)) / (
+        positives * negatives
+    )
+    return max(var, 0.0) ** 0.5
+
+
+def with_baseline_rate(rows: DataFrame, train: DataFrame, prior: float) -> DataFrame:
+    """The job's plain training failure rate, or the overall rate for unseen jobs."""
+    rates = train.groupBy("job_name").agg(F.avg("label").alias("baseline_rate"))
+    return rows.join(rates, "job_name", "left").fillna({"baseline_rate": prior})
+
+
 @dataclass
 class RiskModel:
-    model: PipelineModel | None  # None when the baseline rate scores better on the hold-out month
+    model: PipelineModel | None  # None when the model is not clearly better than the baseline on the hold-out month
     prior: float
     holdout_auc_model: float
     holdout_auc_baseline: float
@@ -116,10 +134,13 @@ def train_failure_risk(labelled: DataFrame, train_end: str, holdout_start: str)
     candidate = _pipeline().fit(fit_rows)
     scored = candidate.transform(hold_rows).withColumn("_p", vector_to_array("probability")[1])
     auc_model = _auc(scored, "_p")
-    auc_base = _auc(hold_rows, "job_rate")
+    auc_base = _auc(with_baseline_rate(hold, early, early_prior), "baseline_rate")
+    positives, total = hold.agg(F.sum("label"), F.count("*")).first()
+    margin = 2 * auc_standard_error(auc_model, positives or 0, total - (positives or 0))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     final = None
-    if auc_model >= auc_base:
+    # The richer model replaces the baseline only when it is clearly better.
+    if auc_model >= auc_base + margin:
         final = _pipeline().fit(_fill_categorical(with_history_features(train, train, prior)))
     train.unpersist()
     return RiskModel(final, prior, auc_model, auc_base)
@@ -131,8 +152,8 @@ def score_failure_risk(risk: RiskModel, labelled: DataFrame, train_end: str, mon
         with_history_features(labelled.where(F.col("start_time").startswith(month)), train, risk.prior)
     )
     if risk.model is None:
-        p = F.col("job_rate")
-        scored = target
+        p = F.col("baseline_rate")
+        scored = with_baseline_rate(target, train, risk.prior)
     else:
         scored = risk.model.transform(target)
         p = vector_to_array("probability")[1]

@@ -47,8 +47,28 @@ def top_k_with_ties(counts: DataFrame, key: str, measure: str, k: int, rank_name
 
 
 def top_k_per_group(
-    counts: DataFrame, group: Sequence[str | Column], measure: str, k: int, rank_name: str = "rank"
+    counts: DataFrame,
+    group: Sequence[str],
+    measure: str,
+    k: int,
+    rank_name: str = "rank",
+    item: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Rows ranked at most k within their group by descending measure, ties kept."""
+    """Rows ranked at most k within their group by descending measure, ties kept.
+
+    A group may hold most rows (one error type, say). Ranking first within
+    (group, hash bucket of the item) keeps every row whose rank in its group
+    is at most k, since a row's rank in its bucket never exceeds its rank in
+    the group; among the kept rows, at least k lie strictly above any row
+    ranked beyond k, so the final rank over the survivors is exact. The
+    final window then sees about k rows per bucket instead of the whole group.
+    """
+    if item is None:
+        w = Window.partitionBy(*group).orderBy(F.col(measure).desc())
+        return counts.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
+    salted = counts.withColumn("_b", F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)))
+    local = Window.partitionBy(*group, "_b").orderBy(F.col(measure).desc())
+    survivors = salted.withColumn("_r", F.rank().over(local)).where(F.col("_r") <= k).drop("_r", "_b")
     w = Window.partitionBy(*group).orderBy(F.col(measure).desc())
-    return counts.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
+    return survivors.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)

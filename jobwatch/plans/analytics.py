@@ -146,7 +146,7 @@ def frequent_error_reasons(errors: DataFrame, k: int = 5) -> DataFrame:
     counts = errors.groupBy(C.blank_to_null("error_type").alias("error_type"), "error_reason").agg(
         F.count("*").alias("n")
     )
-    return stats.top_k_per_group(counts, ["error_type"], "n", k)
+    return stats.top_k_per_group(counts, ["error_type"], "n", k, item="error_reason")
 
 
 def node_failure_load(runs: DataFrame, catalog: DataFrame) -> DataFrame:

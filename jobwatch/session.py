@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Landed pages run to tens of kilobytes each; small Arrow batches keep a
+    # parser task's memory flat whatever the partition size.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 

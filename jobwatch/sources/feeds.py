@@ -39,9 +39,20 @@ REJECT_TOO_MANY_CELLS = "too_many_cells"
 
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spreads documents over all task slots before a per-document parse.
+
+    Landed documents often sit in a few large files, which would otherwise
+    give one parsing task per file; parsing costs far more than moving the
+    bytes once.
+    """
+    return docs.repartition(2 * docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One parse per page: listing rows, plus one marker row per page without a listing."""
-    return pages.select("page_id", "feed", "fetched_at", "html").mapInPandas(extract_batches, EXTRACTED_SCHEMA)
+    docs = spread_documents(pages.select("page_id", "feed", "fetched_at", "html"))
+    return docs.mapInPandas(extract_batches, EXTRACTED_SCHEMA)
 
 
 def extract_feed_tables(parsed: DataFrame) -> DataFrame:

@@ -588,9 +588,9 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = store.write(
         models.labelled_runs(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog")), "labelled_runs"
     )
-    risk = models.train_failure_risk(labelled, month_start.strftime("%Y%m%d"), prev_start.strftime("%Y%m%d"))
-    if risk.model is not None:
-        risk.model.write().overwrite().save(store.path("model"))
+    train_end = month_start.strftime("%Y%m%d")
+    risk = models.train_failure_risk(labelled, train_end, prev_start.strftime("%Y%m%d"))
+    models.save_failure_risk(spark, risk, labelled, train_end, store.path("model"))
     scores = models.score_failure_risk(risk, labelled, month_start.strftime("%Y%m%d"), month_start.strftime("%Y%m"))
     return store.write(scores, "failure_risk_scores")
 

@@ -146,6 +146,21 @@ def train_failure_risk(labelled: DataFrame, train_end: str, holdout_start: str)
     return RiskModel(final, prior, auc_model, auc_base)
 
 
+def save_failure_risk(spark, risk: RiskModel, labelled: DataFrame, train_end: str, path: str) -> None:
+    """Saves the fitted pipeline, or the baseline rate table when the baseline
+    was kept, with the hold-out comparison that decided between them."""
+    if risk.model is not None:
+        risk.model.write().overwrite().save(f"{path}/pipeline")
+    else:
+        train = labelled.where(F.col("start_time") < train_end)
+        rates = train.groupBy("job_name").agg(F.avg("label").alias("baseline_rate"))
+        rates.write.mode("overwrite").parquet(f"{path}/baseline_rates")
+    spark.createDataFrame(
+        [(risk.model is not None, float(risk.prior), float(risk.holdout_auc_model), float(risk.holdout_auc_baseline))],
+        "uses_pipeline boolean, overall_rate double, holdout_auc_model double, holdout_auc_baseline double",
+    ).write.mode("overwrite").parquet(f"{path}/summary")
+
+
 def score_failure_risk(risk: RiskModel, labelled: DataFrame, train_end: str, month: str) -> DataFrame:
     train = labelled.where(F.col("start_time") < train_end)
     target = _fill_categorical(

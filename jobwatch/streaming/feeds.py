@@ -130,7 +130,9 @@ def run_table_stream(
     derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
 ) -> VersionedTables:
     """Runs a page stream to the end of the available files, applying
-    ``apply_batch(pages, current_tables) -> next_tables`` per micro-batch.
+    ``apply_batch(parsed_pages, current_tables) -> next_tables`` per
+    micro-batch, where ``parsed_pages`` is the micro-batch's pages parsed by
+    ``jobwatch.sources.feeds.parse_pages``.
     ``derive(written_tables) -> tables`` adds tables computed from the
     micro-batch's written tables, such as a report kept current."""
     schemas = {k: v.schema for k, v in base.items()}
@@ -142,11 +144,15 @@ def run_table_stream(
         previous = tables.last_before(batch_id)
         current = {name: tables.read(name, previous) for name in base}
         fresh = _fresh_pages(pages, tables, batch_id)
-        nxt = apply_batch(fresh, current)
+        # Parse the micro-batch's pages once; every table of the batch reads the staged rows.
+        staged = feeds.parse_pages(fresh)
+        tables.write("_parsed_pages", staged, batch_id)
+        parsed = spark.read.schema(staged.schema).parquet(f"{root}/_parsed_pages/v={batch_id}")
+        nxt = apply_batch(parsed, current)
         for name, df in nxt.items():
             tables.write(name, df, batch_id)
         if derive is not None:
-            written = {name: tables.read(name, batch_id) for name in nxt}
+            written = {name: tables.read(name, batch_id) for name in base}
             for name, df in derive(written).items():
                 tables.write(name, df, batch_id)
         tables.log_pages(fresh, batch_id)
@@ -166,9 +172,13 @@ def run_table_stream(
 def history_pages_applier(catalog: DataFrame, now: dt.datetime):
     from jobwatch.plans import monitoring
 
-    def apply(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        rows = feeds.extract_feed_tables(feeds.parse_pages(pages.where(F.col("feed") == "history")))
-        return {"run_history": monitoring.ingest_history_runs(feeds.read_history_feed(rows), current["run_history"], catalog, now)}
+    def apply(parsed_pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        parsed = parsed_pages.where(F.col("feed") == "history")
+        rows = feeds.extract_feed_tables(parsed)
+        return {
+            "run_history": monitoring.ingest_history_runs(feeds.read_history_feed(rows), current["run_history"], catalog, now),
+            "history_page_rejects": feeds.feed_page_rejects(parsed),
+        }
 
     return apply
 
@@ -176,9 +186,13 @@ def history_pages_applier(catalog: DataFrame, now: dt.datetime):
 def active_pages_applier(catalog: DataFrame, now: dt.datetime):
     from jobwatch.plans import monitoring
 
-    def apply(pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        rows = feeds.extract_feed_tables(feeds.parse_pages(pages.where(F.col("feed") == "active")))
-        return {"active_runs": monitoring.active_fold(current["active_runs"], feeds.read_active_feed(rows), catalog, now)}
+    def apply(parsed_pages: DataFrame, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        parsed = parsed_pages.where(F.col("feed") == "active")
+        rows = feeds.extract_feed_tables(parsed)
+        return {
+            "active_runs": monitoring.active_fold(current["active_runs"], feeds.read_active_feed(rows), catalog, now),
+            "active_page_rejects": feeds.feed_page_rejects(parsed),
+        }
 
     return apply
 

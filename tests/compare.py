@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference result."""
+"""Multiset comparison of a Spark result with the rows DuckDB returns for the same question."""
 
 from __future__ import annotations
 
@@ -56,6 +56,6 @@ def assert_same_rows(df, data_dir: str, sql: str, columns: list[str] | None = No
     only_d = d - s
     assert not only_s and not only_d, (
         f"{sum(only_s.values())} rows only in Spark, e.g. {list(only_s)[:3]}; "
-        f"{sum(only_d.values())} only in reference, e.g. {list(only_d)[:3]}"
+        f"{sum(only_d.values())} only in DuckDB, e.g. {list(only_d)[:3]}"
     )
     return sum(s.values())

@@ -98,3 +98,14 @@ def test_changed_definitions_and_new_ids(spark):
     names = spark.createDataFrame([("D",), ("E",), ("A",), ("E",)], "job_name string")
     ids = sorted((r.job_name, r.job_id) for r in S.new_job_ids(names, cat, history).collect())
     assert [n for n, _ in ids] == ["D", "E"] and sorted(i for _, i in ids) == [41, 42]
+
+
+def test_param_sync_is_idempotent(spark):
+    cat, params, history = stored(spark)
+    parsed = files(spark, job_xml("A") + job_xml("B", value="2") + job_xml("D"))
+    sync = S.sync_job_catalog(parsed, cat, history, NOW)
+    catalog = spark.createDataFrame(sync.catalog.collect(), CATALOG_SCHEMA)
+    snap, _ = S.snapshot_params(parsed, catalog)
+    first = spark.createDataFrame(S.sync_job_params(snap, params, NOW, sync.pruned).collect(), PARAM_SCHEMA)
+    again = S.sync_job_params(snap, first, NOW, sync.pruned)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))

@@ -99,3 +99,24 @@ def test_active_fold_equals_page_by_page(spark):
         step = spark.createDataFrame(step.collect(), RUN_SCHEMA)
     fold = monitoring.active_fold(stored, pages, catalog(spark), NOW).select(*RUN_COLUMNS)
     assert sorted(map(tuple, fold.collect())) == sorted(map(tuple, step.collect()))
+
+
+def test_blacklist_takes_latest_listed_page(spark):
+    parsed = spark.createDataFrame(
+        [(1, "blacklist", T0, None, None, True), (2, "blacklist", T0 + dt.timedelta(days=1), None, None, True),
+         (3, "blacklist", T0 + dt.timedelta(days=2), None, None, False)],
+        "page_id long, feed string, fetched_at timestamp_ntz, row_pos int, cells array<string>, has_table boolean",
+    )
+    rows = spark.createDataFrame(
+        [(1, T0, 2, "1", "J2", "F", "2026-01-01", "old"),
+         (2, T0, 2, "1", "J1", "F", "2026-02-01", "x"), (2, T0, 3, "2", "J1", "F", None, "again"),
+         (2, T0, 4, "3", "J7", "G", "texto", "c")],
+        "page_id long, fetched_at timestamp_ntz, row_pos int, row_no string, job_name string, folder string, "
+        "register_date string, comment string",
+    )
+    got = sorted((tuple(r) for r in monitoring.latest_blacklist(parsed, rows, catalog(spark)).collect()), key=repr)
+    assert got == sorted([
+        (7, "J1", "F", "2026-02-01", "x"), (8, "J1", "F", "2026-02-01", "x"),
+        (7, "J1", "F", None, "again"), (8, "J1", "F", None, "again"),
+        (None, "J7", "G", "texto", "c"),
+    ], key=repr)

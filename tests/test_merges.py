@@ -1,4 +1,4 @@
-"""Keyed merges against a row-at-a-time reference written in plain Python."""
+"""Keyed merges against a row-at-a-time version written in plain Python."""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ from jobwatch.clock import run_clock
 from jobwatch.functions import columns as C
 from jobwatch.operators import merges
 from jobwatch.operators import runs as ops
+from jobwatch.operators.partitioned import spread_by_month
 from jobwatch.plans import analytics, dependencies, models, monitoring, reports
 from jobwatch.plans import catalog as catalog_sync
 from jobwatch.session import new_run_dir
@@ -252,9 +253,8 @@ def stale_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history rewritten as a month-partitioned table."""
     history = _t(spark, data_dir, "run_history").withColumn("period", C.start_period("start_time"))
-    # One shuffle by month gives one file set per month partition.
     return _store(spark, "compact_run_history").write(
-        history.repartition("period"), "run_history", partition_by=["period"]
+        spread_by_month(history, ops.RUN_KEY), "run_history", partition_by=["period"]
     )
 
 
@@ -515,17 +515,18 @@ def _landing(data_dir: str) -> str:
 
 
 def stream_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History pages applied as they land; the final table equals one batch ingest."""
+    """History pages applied as they land to a month-partitioned run table;
+    the final table equals one batch ingest."""
     clock = run_clock(spark, data_dir)
     root = streams.state_dir(spark, "stream_history_runs", _landing(data_dir), data_dir)
-    tables = streams.run_table_stream(
+    return streams.run_history_stream(
         spark,
         _landing(data_dir),
         root,
-        {"run_history": _t(spark, data_dir, "run_history").select(*ops.RUN_COLUMNS)},
-        streams.history_pages_applier(_t(spark, data_dir, "job_catalog"), clock.now),
+        _t(spark, data_dir, "run_history"),
+        _t(spark, data_dir, "job_catalog"),
+        clock.now,
     )
-    return tables.latest("run_history")
 
 
 def stream_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,54 @@ def run_table_stream(
     return tables
 
 
+def run_history_stream(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    base: DataFrame,
+    catalog: DataFrame,
+    now: dt.datetime,
+    max_files: int | None = None,
+) -> DataFrame:
+    """History pages applied as they land to a month-partitioned run table.
+
+    The table is created once from ``base``; each micro-batch rewrites only
+    the start months its rows touch, so a day's pages cost a day's months
+    however long the history grows. Applied page ids are logged, so a page
+    landed twice is applied once, and a replayed micro-batch re-applies an
+    idempotent upsert.
+    """
+    from jobwatch.operators.partitioned import MonthPartitionedTable
+    from jobwatch.operators.runs import RUN_KEY
+    from jobwatch.plans import monitoring
+
+    table = MonthPartitionedTable(spark, root, base.select(*RUN_COLUMNS).schema, RUN_KEY)
+    if not table.exists():
+        table.create(base)
+    log = VersionedTables(spark, root, {}, {})
+
+    def each_batch(pages: DataFrame, batch_id: int) -> None:
+        fresh = _fresh_pages(pages.where(F.col("feed") == "history"), log, batch_id)
+        staged = feeds.parse_pages(fresh)
+        staged.write.mode("overwrite").parquet(f"{root}/_parsed_pages/v={batch_id}")
+        parsed = spark.read.schema(staged.schema).parquet(f"{root}/_parsed_pages/v={batch_id}")
+        feeds.feed_page_rejects(parsed).write.mode("overwrite").parquet(f"{root}/history_page_rejects/v={batch_id}")
+        listing = feeds.read_history_feed(feeds.extract_feed_tables(parsed))
+        table.upsert(monitoring.history_runs_batch(listing, catalog, now), now, f"b{batch_id}")
+        log.log_pages(fresh, batch_id)
+        log.commit(batch_id)
+
+    query = (
+        page_stream(spark, landing, max_files)
+        .writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return table.rows()
+
+
 def history_pages_applier(catalog: DataFrame, now: dt.datetime):
     from jobwatch.plans import monitoring
 

@@ -36,10 +36,18 @@ def page_groups(sf001, feed, size):
 
 
 def history_stream(spark, sf001, landing, root):
+    clock = run_clock(spark, sf001)
+    return streams.run_history_stream(
+        spark, landing, root, jobs._t(spark, sf001, "run_history"), jobs._t(spark, sf001, "job_catalog"), clock.now,
+        max_files=1,
+    )
+
+
+def versioned_history_stream(spark, sf001, landing, root):
     clock = run_clock(spark, sf001)
     base = {"run_history": jobs._t(spark, sf001, "run_history").select(*RUN_COLUMNS)}
     applier = streams.history_pages_applier(jobs._t(spark, sf001, "job_catalog"), clock.now)
-    return streams.run_table_stream(spark, landing, root, base, applier, max_files=1).latest("run_history")
+    return streams.run_table_stream(spark, landing, root, base, applier, max_files=2).latest("run_history")
 
 
 def batch_history(spark, sf001):
@@ -66,6 +74,14 @@ def test_history_stream_with_restart_and_repeat_equals_batch(spark, sf001, scrat
     assert rows(final) == rows(batch_history(spark, sf001))
 
 
+def test_versioned_history_stream_equals_batch(spark, sf001, scratch):
+    table, groups = page_groups(sf001, "history", 9)
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    land(table, landing, groups)
+    final = versioned_history_stream(spark, sf001, landing, root)
+    assert rows(final) == rows(batch_history(spark, sf001))
+
+
 def test_active_stream_equals_page_by_page(spark, sf001, scratch):
     clock = run_clock(spark, sf001)
     table, groups = page_groups(sf001, "active", 1)

@@ -8,6 +8,7 @@ long lineages in iterative jobs.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +38,29 @@ def build_session(app_name: str = "jobwatch", master: str | None = None, **conf:
     return b.getOrCreate()
 
 
+FALLBACK_KEY = "jobwatch.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    """The cluster's shared folder, read from ``spark.checkpoint.dir``.
+
+    A checkpoint folder set on the context counts too. Only a local session
+    without either gets a scratch folder of its own; a cluster session must
+    name a folder every executor can reach.
+    """
+    sc = spark.sparkContext
+    d = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir")
+        or spark.conf.get(FALLBACK_KEY, None)
+        or sc.getCheckpointDir()
+    )
     if not d:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="jobwatch-")
+        sc.setCheckpointDir(f"{d}/lineage")
+        spark.conf.set(FALLBACK_KEY, d)
     return d.rstrip("/")
 
 

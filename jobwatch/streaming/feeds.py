@@ -19,6 +19,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,20 @@ def landing_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def code_fingerprint() -> str:
+    """Digest of this package's source, so state written by other code is never resumed."""
+    package = Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")) + sorted(package.rglob("*.sql")):
+        h.update(path.relative_to(package).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
 def state_dir(spark: SparkSession, name: str, *inputs: str) -> str:
-    """A stable folder for a stream's checkpoint and tables, per set of inputs."""
-    digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
+    """A stable folder for a stream's checkpoint and tables, per set of inputs
+    and version of the code; a restart with the same inputs and code resumes."""
+    digest = hashlib.sha1("|".join([code_fingerprint(), *inputs]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/jobwatch/streams/{name}-{digest}"
 
 

@@ -618,3 +618,20 @@ def blacklist_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     features = models.blacklist_features(_unified(spark, data_dir), catalog, names, _closure(spark, data_dir), clock.as_of)
     return models.blacklist_risk(features, listed)
+
+
+# ---------------------------------------------------------------- ownership and coverage
+
+
+def unowned_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unowned_failures(reports.failure_report(**_report_inputs(spark, data_dir, None)))
+
+
+def hourly_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock, window = _report_window(spark, data_dir)
+    return analytics.hourly_failure_profile(_unified(spark, data_dir, window), clock.as_of)
+
+
+def error_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    clock, window = _report_window(spark, data_dir)
+    return analytics.error_log_coverage(_unified(spark, data_dir, window), _t(spark, data_dir, "job_error"), clock.as_of)

@@ -298,3 +298,53 @@ def stale_blacklist_entries(blacklist: DataFrame, runs: DataFrame, as_of: dt.dat
         .join(last, "_k", "left")
         .select("job_name", "register_date", "last_failure_day")
     )
+
+
+def unowned_failures(report: DataFrame) -> DataFrame:
+    """Failed runs that no team owns (no scrum team from any lookup), per month
+    and folder, counted on runs rather than report rows: the list to assign."""
+    return (
+        report.where(F.col("scrum_team").isNull())
+        .groupBy("period", "folder")
+        .agg(
+            F.countDistinct("job_name", "order_date", "start_time").alias("failed_runs"),
+            F.countDistinct("job_name").alias("failed_jobs"),
+        )
+    )
+
+
+def hourly_failure_profile(runs: DataFrame, as_of: dt.date, months: int = REPORT_MONTHS) -> DataFrame:
+    """Finished runs, failures and failure share by start hour and weekday
+    (1 = Sunday) over the report horizon, to place maintenance windows."""
+    ts = C.packed_timestamp("start_time")
+    failed = F.coalesce(C.is_failed("execution_status"), F.lit(False))
+    finished = failed | F.coalesce(C.is_succeeded("execution_status"), F.lit(False))
+    return (
+        filter_recent_months(runs, as_of, months)
+        .where(finished & ts.isNotNull())
+        .groupBy(F.hour(ts).alias("hour"), F.dayofweek(ts).alias("weekday"))
+        .agg(F.count("*").alias("runs"), F.sum(failed.cast("long")).alias("failed"))
+        .withColumn("failure_rate", F.col("failed").cast("double") / F.col("runs").cast("double"))
+    )
+
+
+def error_log_coverage(runs: DataFrame, errors: DataFrame, as_of: dt.date, months: int = REPORT_MONTHS) -> DataFrame:
+    """Per month, failed runs and how many of them the error log explains
+    (a note on the same job, order id and order date, case ignored)."""
+    keys = ["_k1", "_k2", "_k3"]
+    noted = (
+        errors.select(C.ci("job_name").alias("_k1"), C.ci("order_id").alias("_k2"), C.ci("order_date").alias("_k3"))
+        .where(F.col("_k1").isNotNull() & F.col("_k2").isNotNull() & F.col("_k3").isNotNull())
+        .distinct()
+        .withColumn("_noted", F.lit(1))
+    )
+    failed = filter_failed(filter_recent_months(runs, as_of, months)).select(
+        C.start_period("start_time").alias("period"),
+        C.ci("job_name").alias("_k1"), C.ci("order_id").alias("_k2"), C.ci("order_date").alias("_k3"),
+    )
+    return (
+        failed.join(noted, keys, "left")
+        .groupBy("period")
+        .agg(F.count("*").alias("failed_runs"), F.count("_noted").alias("noted_runs"))
+        .withColumn("coverage", F.col("noted_runs").cast("double") / F.col("failed_runs").cast("double"))
+    )

@@ -162,7 +162,8 @@ def failure_report(
     lk = _lookups(catalog, config_names, inventory, errors, blacklist, latest_folders, temporary)
     cond = _lookup_conditions()
     df = _keyed_runs(failed_report_runs(runs, as_of, months))
-    # Single-match lookups first, then those that may fan out.
+    # Lookups that rarely repeat a key first; configuration names and error
+    # notes, which often match several rows, last.
     for name in ["j", "ji", "jb", "fi", "jt", "jj", "je"]:
         df = df.join(lk[name], cond[name], "left")
     return df.select(

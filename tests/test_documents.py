@@ -116,3 +116,18 @@ def test_feed_readers_and_rejects(spark):
     assert rejects == [(2, "active", 1, "too_many_cells"), (3, "blacklist", None, "no_table")]
     black = FD.read_blacklist_feed(rows).orderBy("row_pos").collect()
     assert [(r.row_no, r.job_name, r.folder) for r in black] == [("1", "  JOB1 \n", "F&1"), ("2", "JOB2 x", None), ("3", None, None)]
+
+
+def test_read_landed_files(spark, scratch):
+    import os
+
+    os.makedirs(os.path.join(scratch, "exports", "sub"))
+    for rel, text in [("exports/a.xml", EXPORT), ("exports/sub/b_xml", "<A/>"), ("exports/c.XML", EXPORT),
+                      ("exports/README.md", "# notes")]:
+        with open(os.path.join(scratch, rel), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    files = D.read_landed_files(spark, os.path.join(scratch, "exports"))
+    names = sorted(os.path.basename(r.path) for r in files.collect())
+    assert names == ["a.xml", "b_xml"]
+    jobs = D.extract_jobs(D.parse_definitions(D.scan_definition_files(files))).collect()
+    assert sorted(r.job_name for r in jobs) == ["LOAD01", "LOAD02"]

@@ -72,3 +72,24 @@ def top_k_per_group(
     survivors = salted.withColumn("_r", F.rank().over(local)).where(F.col("_r") <= k).drop("_r", "_b")
     w = Window.partitionBy(*group).orderBy(F.col(measure).desc())
     return survivors.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def global_rank(df: DataFrame, measure: str, rank_name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """SQL rank by descending ``measure`` over the whole frame, without one task.
+
+    Rows are range-partitioned by the measure, so equal values share a
+    partition and partitions hold consecutive value ranges; each row's rank
+    is its rank inside its partition plus the number of rows in the
+    partitions before it. The offset table has one row per partition.
+    """
+    n = partitions or max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(n, F.col(measure).desc()).withColumn("_p", F.spark_partition_id())
+    local = ranged.withColumn("_r", F.rank().over(Window.partitionBy("_p").orderBy(F.col(measure).desc())))
+    sizes = ranged.groupBy("_p").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (
+        local.join(F.broadcast(offsets.select("_p", "_off")), "_p")
+        .withColumn(rank_name, (F.col("_off") + F.col("_r")).cast("int"))
+        .drop("_p", "_r", "_off")
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.functions import columns as C
+from jobwatch.operators import stats
 from jobwatch.operators.runs import ORDER_KEY, RUN_KEY
 
 CATEGORICAL = ["folder", "application", "sub_application", "node_id", "host", "run_as"]
@@ -313,11 +314,11 @@ def blacklist_risk(features: DataFrame, listed_names: DataFrame) -> DataFrame:
             ready
         )
         scored = model.transform(ready).withColumn("risk_score", vector_to_array("probability")[1])
-    rank = F.rank().over(Window.orderBy(F.col("risk_score").desc()))
-    return scored.select(
+    ranked = stats.global_rank(scored, "risk_score", "risk_rank")
+    return ranked.select(
         "job_name",
         "risk_score",
-        rank.cast("int").alias("risk_rank"),
+        "risk_rank",
         (F.col("label") == 1.0).alias("is_blacklisted"),
         "failure_rate",
         F.col("max_failure_streak").cast("bigint").alias("max_failure_streak"),

@@ -32,3 +32,14 @@ def test_top_k_with_ties_keeps_boundary_ties(spark):
     df = spark.createDataFrame([("a", 5), ("b", 4), ("c", 4), ("d", 1)], "job_name string, c long")
     got = sorted((r.job_name, r["rank"]) for r in stats.top_k_with_ties(df, "job_name", "c", 2).collect())
     assert got == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_global_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(7)
+    df = spark.createDataFrame([(f"j{i}", float(rnd.randint(0, 30))) for i in range(500)], "k string, s double")
+    want = df.withColumn("rank", F.rank().over(Window.orderBy(F.col("s").desc())))
+    got = stats.global_rank(df, "s", partitions=6)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

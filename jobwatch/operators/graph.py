@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from jobwatch.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 10_000
-CHECKPOINT_EVERY = 10
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -128,8 +127,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     e = _cut(e)
     ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
     dangling = ranks.where(F.col("_out") == 0).agg(F.sum("score")).first()[0] or 0.0
-    previous = None
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         contrib = (
             e.join(
                 ranks.where(F.col("_out") > 0).select(
@@ -141,25 +139,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
             .agg(F.sum("_c").alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        # The node list comes from the static table, so each round's plan
-        # refers to the previous round once and grows linearly.
-        nxt = nodes.join(contrib, "node", "left").select(
-            "node", "_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
+        nxt = ranks.join(contrib, "node", "left").select(
+            "node",
+            "_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+            F.col("score").alias("_old"),
         )
-        # Cut the lineage every few rounds; in between, cached rounds are reused.
-        nxt = _cut(nxt) if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else nxt.cache()
-        delta, dangling = (
-            nxt.join(ranks.select("node", F.col("score").alias("_old")), "node")
-            .agg(
-                F.sum(F.abs(F.col("score") - F.col("_old"))),
-                F.coalesce(F.sum(F.when(F.col("_out") == 0, F.col("score"))), F.lit(0.0)),
-            )
-            .first()
-        )
-        if previous is not None:
-            previous.unpersist()
-        previous = nxt
-        ranks = nxt
+        # Each round starts from a checkpointed leaf, so plans stay one round deep.
+        nxt = _cut(nxt)
+        delta, dangling = nxt.agg(
+            F.sum(F.abs(F.col("score") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(F.col("_out") == 0, F.col("score"))), F.lit(0.0)),
+        ).first()
+        ranks = nxt.drop("_old")
         if delta < tol:
             break
     return ranks.select("node", "score")

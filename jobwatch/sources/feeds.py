@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.functions import columns as C
-from jobwatch.sources.documents import EXTRACTED_SCHEMA, LISTING_CLASS, extract_batches, listing_rows
+from jobwatch.sources.documents import EXTRACTED_SCHEMA, extract_batches
 
 # Cells per listing row of each feed, in order.
 ACTIVE_CELLS = [

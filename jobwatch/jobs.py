@@ -132,9 +132,11 @@ def consecutive_failure_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct report rows of owned jobs that failed on the later day of their
     latest adjacent-day pair this month. Writes the candidates table."""
-    clock = run_clock(spark, data_dir)
-    report = reports.failure_report(**_report_inputs(spark, data_dir, None))
-    days = reports.adjacent_day_jobs(_unified(spark, data_dir, _month_filter(clock)), clock.as_of)
+    inputs = _report_inputs(spark, data_dir, None)
+    report = reports.failure_report(**inputs)
+    # The report's runs cover the current month too; sharing them lets the
+    # planner reuse one scan and exchange for both branches.
+    days = reports.adjacent_day_jobs(inputs["runs"], inputs["as_of"])
     return _store(spark, "blacklist_candidates").write(
         reports.blacklist_candidates(report, days), "job_blacklist_candidates"
     )

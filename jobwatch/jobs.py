@@ -62,6 +62,7 @@ def unify_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unified run with its month, workload category, folder cadence and duration in minutes."""
     return reports.run_categories(_unified(spark, data_dir))
 
 
@@ -77,10 +78,12 @@ def runs_in_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_config_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configuration each job runs: from a launch variable, else the transfer id of its command line."""
     return reports.job_config_names(_t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "job_params"))
 
 
 def latest_folder_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folder's owners: its reservations on the latest valid date, ties kept."""
     return reports.latest_folder_reservation(_t(spark, data_dir, "folder_inventory"))
 
 
@@ -115,16 +118,19 @@ def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_fanout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed report runs that yield several report rows, and how many, so row counts are not read as failures."""
     return reports.report_fanout_runs(**_report_inputs(spark, data_dir, None))
 
 
 def consecutive_day_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that ran on two adjacent days this month, with the later day of the latest pair; written as a table."""
     clock = run_clock(spark, data_dir)
     days = reports.adjacent_day_jobs(_unified(spark, data_dir, _month_filter(clock)), clock.as_of)
     return _store(spark, "consecutive_day_jobs").write(days, "blacklist_candidates")
 
 
 def consecutive_failure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that failed on two adjacent days this month, with the later day of the latest pair."""
     clock = run_clock(spark, data_dir)
     return reports.adjacent_day_jobs(_unified(spark, data_dir, _month_filter(clock)), clock.as_of, failures_only=True)
 
@@ -143,10 +149,12 @@ def blacklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hop dependency edges from in-conditions, with id, name and folder at both ends."""
     return reports.job_dependencies(_t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "job_params"))
 
 
 def blacklist_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days each blacklisted job has been listed, with its project, folder cadence and workload category."""
     clock = run_clock(spark, data_dir)
     return reports.blacklist_aging(
         _t(spark, data_dir, "job_blacklist"),
@@ -160,87 +168,107 @@ def blacklist_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs, failing jobs and minutes per month, category and cadence, each run counted once."""
     clock, window = _report_window(spark, data_dir)
     return analytics.monthly_failure_summary(_unified(spark, data_dir, window), clock.as_of)
 
 
 def team_failure_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly failure load of each owning team, with its blacklisted failing jobs."""
     return analytics.team_failure_scorecard(reports.failure_report(**_report_inputs(spark, data_dir, None)))
 
 
 def job_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished runs, failures and failure share per job over the report horizon."""
     clock, window = _report_window(spark, data_dir)
     return analytics.job_failure_rates(_unified(spark, data_dir, window), clock.as_of)
 
 
 def job_runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration profile per job: count, extremes, mean and exact median and 95th percentile."""
     return analytics.job_runtime_stats(_unified(spark, data_dir))
 
 
 def top_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs with the most failed runs over the report horizon, ranked, ties at the cut kept."""
     clock, window = _report_window(spark, data_dir)
     return analytics.top_failing_jobs(_unified(spark, data_dir, window), clock.as_of)
 
 
 def rerun_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that needed more than one attempt, with first and last start and the final status."""
     return analytics.rerun_orders(_t(spark, data_dir, "run_history"))
 
 
 def daily_run_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and distinct jobs per start day and outcome class: the scheduler's load curve."""
     return analytics.daily_run_volume(_unified(spark, data_dir))
 
 
 def long_running_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that took more than three times their job's median duration and over a minute."""
     return analytics.long_running_runs(_unified(spark, data_dir))
 
 
 def frequent_error_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent error reasons within each error type of the error log."""
     return analytics.frequent_error_reasons(_t(spark, data_dir, "job_error"))
 
 
 def node_failure_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs and distinct hosts per execution node group and month, to find hot spots."""
     return analytics.node_failure_load(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog"))
 
 
 def approx_failing_jobs_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct failing jobs per month from mergeable HyperLogLog sketches, one pass."""
     return analytics.approx_failing_jobs_per_month(_unified(spark, data_dir))
 
 
 def approx_runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th-percentile duration per job from a single-pass quantile summary."""
     return analytics.approx_runtime_percentiles(_unified(spark, data_dir))
 
 
 def approx_top_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy hitters among failing jobs over all history from a frequent-items sketch."""
     return analytics.approx_top_failing_jobs(_unified(spark, data_dir))
 
 
 def duplicate_job_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job names held by more than one stored id, the source of duplicated report rows."""
     return analytics.duplicate_job_names(_t(spark, data_dir, "job_catalog"))
 
 
 def orphan_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored parameters whose job id is no longer in the job table."""
     return analytics.orphan_job_params(_t(spark, data_dir, "job_params"), _t(spark, data_dir, "job_catalog"))
 
 
 def unmatched_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error-log rows that no stored run matches, so their notes never reach the report."""
     return analytics.unmatched_error_rows(_t(spark, data_dir, "job_error"), _unified(spark, data_dir))
 
 
 def runs_of_unknown_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of names missing from the job table, summarised per name."""
     return analytics.runs_of_unknown_jobs(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog"))
 
 
 def jobs_without_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defined jobs with no run in either feed, candidates for clean-up."""
     return analytics.jobs_without_runs(_t(spark, data_dir, "job_catalog"), _unified(spark, data_dir))
 
 
 def folder_reservation_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders whose latest reservation date is shared by several rows, making ownership ambiguous."""
     return analytics.folder_reservation_ties(
         reports.latest_folder_reservation(_t(spark, data_dir, "folder_inventory"))
     )
 
 
 def feed_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Started active-feed attempts, two or more days old, that the history feed still lacks."""
     clock = run_clock(spark, data_dir)
     return analytics.feed_history_gaps(
         _t(spark, data_dir, "active_runs"), _t(spark, data_dir, "run_history"), clock.as_of
@@ -248,6 +276,7 @@ def feed_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blacklisted jobs with no failure this month, candidates for removal, with their last failure day."""
     clock = run_clock(spark, data_dir)
     return analytics.stale_blacklist_entries(_t(spark, data_dir, "job_blacklist"), _unified(spark, data_dir), clock.as_of)
 
@@ -272,30 +301,37 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed export files the definition sync reads: names ending in xml, at any depth."""
     return definitions.scan_definition_files(_t(spark, data_dir, "definition_files"))
 
 
 def extract_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per JOB element of the usable export files; absent attributes carry forward within a file."""
     return definitions.extract_jobs(_definitions(spark, data_dir))
 
 
 def extract_jobs_no_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job rows like extract_jobs, with absent attributes as 'Undefined' instead of carried forward."""
     return definitions.extract_jobs(_definitions(spark, data_dir), inherit=False)
 
 
 def extract_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variables, in-conditions and out-conditions of each job as name-value rows."""
     return definitions.extract_job_params(_definitions(spark, data_dir))
 
 
 def definition_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that cannot be used, with the reason, so a broken export never deletes jobs."""
     return definitions.definition_rejects(_definitions(spark, data_dir))
 
 
 def extract_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of cell texts from each landed page's listing table, the first step of every feed reader."""
     return feeds.extract_feed_tables(_pages(spark, data_dir))
 
 
 def read_active_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active-feed listing rows with named columns and a four-digit-year order date."""
     return feeds.read_active_feed(feeds.extract_feed_tables(_pages(spark, data_dir)))
 
 
@@ -308,14 +344,17 @@ def read_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_blacklist_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blacklist listing rows of every landed blacklist page."""
     return feeds.read_blacklist_feed(feeds.extract_feed_tables(_pages(spark, data_dir)))
 
 
 def feed_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages without a listing and listing rows wider than their feed allows."""
     return feeds.feed_page_rejects(_pages(spark, data_dir))
 
 
 def blacklist_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs each blacklist listing adds or removes compared with the previous listing."""
     parsed = _pages(spark, data_dir)
     return reports.blacklist_feed_changes(parsed, feeds.read_blacklist_feed(feeds.extract_feed_tables(parsed)))
 
@@ -328,10 +367,12 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot jobs that no stored row equals on all eight attributes, flagged when new."""
     return catalog_sync.changed_job_definitions(_snapshot(spark, data_dir), _t(spark, data_dir, "job_catalog"))
 
 
 def changed_job_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot parameters whose value or key is not stored, flagged when the key is new."""
     snap, _ = catalog_sync.snapshot_params(_definitions(spark, data_dir), _t(spark, data_dir, "job_catalog"))
     return catalog_sync.changed_job_params(snap, _t(spark, data_dir, "job_params"))
 
@@ -396,6 +437,7 @@ def _listing(spark: SparkSession, data_dir: str, store: TableStore | None = None
 
 
 def new_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active-feed attempts not yet stored, after keeping the last listing per order."""
     _, rows = _listing(spark, data_dir)
     fresh = monitoring.new_active_runs(feeds.read_active_feed(rows), _t(spark, data_dir, "active_runs"))
     return fresh.select(
@@ -405,6 +447,7 @@ def new_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next stored active-run table from the landed active pages; a new attempt replaces its order's row."""
     clock = run_clock(spark, data_dir)
     store = _store(spark, "ingest_active_runs")
     _, rows = _listing(spark, data_dir, store)
@@ -415,6 +458,7 @@ def ingest_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next stored run history from the landed history pages; the latest listing of an attempt wins."""
     clock = run_clock(spark, data_dir)
     store = _store(spark, "ingest_history_runs")
     _, rows = _listing(spark, data_dir, store)
@@ -425,6 +469,7 @@ def ingest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next stored blacklist: the latest landed blacklist listing with job ids attached by name."""
     store = _store(spark, "ingest_blacklist")
     parsed, rows = _listing(spark, data_dir, store)
     nxt = monitoring.latest_blacklist(parsed, feeds.read_blacklist_feed(rows), _t(spark, data_dir, "job_catalog"))
@@ -483,22 +528,27 @@ def _closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upstream-downstream pair of the dependency graph with its shortest distance."""
     return _closure(spark, data_dir)
 
 
 def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's level: how many waves of predecessors must finish before it can start."""
     return dependencies.dependency_levels(_edges(spark, data_dir))
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that wait on each other in a cycle, grouped, which the scheduler can never release."""
     return dependencies.dependency_cycles(_closure(spark, data_dir))
 
 
 def connected_job_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All defined jobs partitioned into groups linked by dependencies in either direction."""
     return dependencies.connected_job_groups(_t(spark, data_dir, "job_catalog"), _closure(spark, data_dir))
 
 
 def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each job failing on a day this month, how many jobs wait on it directly or indirectly."""
     clock = run_clock(spark, data_dir)
     return dependencies.failure_blast_radius(
         _unified(spark, data_dir, _month_filter(clock)), _closure(spark, data_dir), clock.as_of
@@ -506,6 +556,7 @@ def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_impact_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs ranked by how much of the schedule depends on them (PageRank over reversed dependencies)."""
     return dependencies.job_impact_rank(_closure(spark, data_dir))
 
 
@@ -626,14 +677,17 @@ def blacklist_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unowned_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs no team owns, per month and folder, counted on runs: the list to assign."""
     return analytics.unowned_failures(reports.failure_report(**_report_inputs(spark, data_dir, None)))
 
 
 def hourly_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished runs and failure share by start hour and weekday, to place maintenance windows."""
     clock, window = _report_window(spark, data_dir)
     return analytics.hourly_failure_profile(_unified(spark, data_dir, window), clock.as_of)
 
 
 def error_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, failed runs and the share of them that the error log explains."""
     clock, window = _report_window(spark, data_dir)
     return analytics.error_log_coverage(_unified(spark, data_dir, window), _t(spark, data_dir, "job_error"), clock.as_of)

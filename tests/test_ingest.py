@@ -120,3 +120,21 @@ def test_blacklist_takes_latest_listed_page(spark):
         (7, "J1", "F", None, "again"), (8, "J1", "F", None, "again"),
         (None, "J7", "G", "texto", "c"),
     ], key=repr)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from jobwatch import jobs
+    from jobwatch.clock import run_clock
+    from jobwatch.sources import feeds
+
+    clock = run_clock(spark, sf001)
+    listing = feeds.read_active_feed(feeds.extract_feed_tables(feeds.parse_pages(jobs._t(spark, sf001, "feed_pages"))))
+    listing = spark.createDataFrame(listing.collect(), listing.schema)
+    stored = jobs._t(spark, sf001, "active_runs")
+    cat = jobs._t(spark, sf001, "job_catalog")
+    outputs = []
+    for parts in (1, 5, 13):
+        fold = monitoring.active_fold(stored.repartition(parts), listing.repartition(parts), cat, clock.now)
+        ingest = monitoring.ingest_active_runs(listing.repartition(parts), stored.repartition(parts), cat, clock.now)
+        outputs.append((sorted(map(tuple, fold.collect()), key=repr), sorted(map(tuple, ingest.collect()), key=repr)))
+    assert outputs[0] == outputs[1] == outputs[2]

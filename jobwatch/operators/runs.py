@@ -100,3 +100,36 @@ def with_run_columns(runs: DataFrame) -> DataFrame:
             "execution_time": C.run_minutes("start_time", "end_time"),
         }
     )
+
+
+def drop_unnamed_runs(df: DataFrame) -> DataFrame:
+    """Drops listing rows without a job name, which removes header rows."""
+    return df.where(F.col("job_name").isNotNull())
+
+
+def conform_runs(df: DataFrame, origin: str) -> DataFrame:
+    """Projects either feed's rows to the stored run columns, tagging their origin.
+
+    Audit dates are left null here; the merge that stores the rows stamps them.
+    """
+    cols = [c for c in RUN_COLUMNS if c not in ("source_origin", "create_date", "update_date")]
+    present = [F.col(c) if c in df.columns else F.lit(None).cast("string" if c != "job_id" else "bigint").alias(c)
+               for c in cols]
+    extra = [c for c in df.columns if c not in RUN_COLUMNS]
+    return df.select(
+        *present,
+        F.lit(origin).alias("source_origin"),
+        F.lit(None).cast("timestamp_ntz").alias("create_date"),
+        F.lit(None).cast("timestamp_ntz").alias("update_date"),
+        *extra,
+    )
+
+
+def repeated_jobs(runs: DataFrame) -> DataFrame:
+    """Jobs with more than one run that has a start time."""
+    return runs.groupBy("job_name").agg(F.count("start_time").alias("n")).where(F.col("n") > 1).select("job_name")
+
+
+def runs_of_repeated_jobs(runs: DataFrame) -> DataFrame:
+    """Runs of the jobs in ``repeated_jobs``; a semi join on the small job list."""
+    return runs.join(repeated_jobs(runs), "job_name", "left_semi")

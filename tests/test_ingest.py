@@ -138,3 +138,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         ingest = monitoring.ingest_active_runs(listing.repartition(parts), stored.repartition(parts), cat, clock.now)
         outputs.append((sorted(map(tuple, fold.collect()), key=repr), sorted(map(tuple, ingest.collect()), key=repr)))
     assert outputs[0] == outputs[1] == outputs[2]
+
+
+def test_repeated_jobs_and_conform(spark):
+    from jobwatch.operators import runs as R
+
+    runs = spark.createDataFrame(
+        [stored_row("J1", "o1", "20261201000000", "OK"), stored_row("J1", "o2", "20261202000000", "OK"),
+         stored_row("J2", "o3", "20261201000000", "OK")],
+        RUN_SCHEMA,
+    )
+    assert [r.job_name for r in R.repeated_jobs(runs).collect()] == ["J1"]
+    assert R.runs_of_repeated_jobs(runs).count() == 2
+    pages = spark.createDataFrame([listing(1, 1, None, "o", "s", "OK"), listing(1, 2, "J1", "o", "s", "OK")], LISTING_SCHEMA)
+    conformed = R.conform_runs(R.drop_unnamed_runs(pages), "AJF")
+    assert conformed.columns[:15] == RUN_COLUMNS and [r.source_origin for r in conformed.collect()] == ["AJF"]

@@ -62,3 +62,45 @@ class TableStore:
         if schema is not None:
             df = df.select(*[F.col(f.name) for f in schema.fields])
         return df
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A table of a relational store; with a numeric partition column the read
+    is split into ``num_partitions`` range queries run in parallel."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    return reader.load()
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+    mode: str = "overwrite",
+) -> None:
+    """Replaces (or appends to) a table of a relational store, in insert batches."""
+    writer = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option(
+        "batchsize", batch_size
+    )
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()

@@ -114,3 +114,34 @@ def test_alert_stream_once_per_run(spark, sf001, scratch):
         *key, F.col("_m.fetched_at").alias("first_seen"), F.col("_m.feed").alias("feed")
     )
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_report_stream_equals_report_over_final_tables(spark, sf001, scratch):
+    from jobwatch.operators.runs import unify_runs
+    from jobwatch.plans import reports
+
+    clock = run_clock(spark, sf001)
+    table, groups = page_groups(sf001, None, 12)
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    land(table, landing, groups)
+    catalog = jobs._t(spark, sf001, "job_catalog")
+    apply_history = streams.history_pages_applier(catalog, clock.now)
+    apply_active = streams.active_pages_applier(catalog, clock.now)
+
+    def apply(pages, current):
+        return {**apply_history(pages, current), **apply_active(pages, current)}
+
+    def derive(written):
+        runs = unify_runs(written["run_history"], written["active_runs"])
+        return {"report": reports.failure_report(**jobs._report_inputs(spark, sf001, None, runs=runs))}
+
+    base = {
+        "run_history": jobs._t(spark, sf001, "run_history").select(*RUN_COLUMNS),
+        "active_runs": jobs._t(spark, sf001, "active_runs").select(*RUN_COLUMNS),
+    }
+    streamed = streams.run_table_stream(spark, landing, root, base, apply, max_files=2, derive=derive).latest("report")
+    rows_all = feeds.extract_feed_tables(feeds.parse_pages(jobs._t(spark, sf001, "feed_pages")))
+    active = monitoring.active_fold(base["active_runs"], feeds.read_active_feed(rows_all), catalog, clock.now)
+    history = batch_history(spark, sf001)
+    want = reports.failure_report(**jobs._report_inputs(spark, sf001, None, runs=unify_runs(history, active)))
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

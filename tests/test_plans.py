@@ -24,3 +24,26 @@ def test_no_cartesian_products_anywhere(spark, sf001):
         text = plan_text(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in text, name
         assert "BroadcastNestedLoopJoin" not in text, name
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def test_python_only_in_document_parsers(spark, sf001):
+    jvm_only = ["failure_report", "monthly_failure_summary", "job_runtime_stats", "approx_top_failing_jobs",
+                "unify_runs", "run_categories", "dependency_levels", "team_failure_scorecard"]
+    for name in jvm_only:
+        text = plan_text(getattr(jobs, name)(spark, sf001))
+        assert not any(node in text for node in PYTHON_NODES), name
+    parsing = plan_text(jobs.extract_jobs(spark, sf001))
+    assert "MapInPandas" in parsing and "BatchEvalPython" not in parsing
+
+
+def test_month_partitions_are_pruned(spark, sf001):
+    from pyspark.sql import functions as F
+
+    compacted = jobs.compact_run_history(spark, sf001)
+    one = compacted.where(F.col("period") == "202611")
+    text = plan_text(one)
+    assert "PartitionFilters: [isnotnull(period" in text and "(period" in text and "202611" in text
+    assert one.count() == jobs._t(spark, sf001, "run_history").where(F.col("start_time").startswith("202611")).count()

@@ -42,7 +42,10 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         new = _cut(step.join(paths, ["ancestor", "descendant"], "left_anti").withColumn("distance", F.lit(d)))
         if new.isEmpty():
             break
-        paths = _cut(paths.unionByName(new))
+        # A union of checkpointed rounds stays a shallow plan; compact it now and then.
+        paths = paths.unionByName(new)
+        if d % 10 == 0:
+            paths = _cut(paths)
         frontier = new
     return paths
 

@@ -60,6 +60,7 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
     base = _cut(nodes.join(fathers, "node", "left").withColumn("n_fathers", F.coalesce("n_fathers", F.lit(0))))
     levels = _cut(base.where(F.col("n_fathers") == 0).select("node", F.lit(0).alias("level")))
     frontier = levels
+    rounds = 0
     for _ in range(MAX_ROUNDS):
         # Only children of the newest nodes can become ready now.
         candidates = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
@@ -77,7 +78,10 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
         ready = _cut(ready)
         if ready.isEmpty():
             break
-        levels = _cut(levels.unionByName(ready))
+        levels = levels.unionByName(ready)
+        rounds += 1
+        if rounds % 10 == 0:
+            levels = _cut(levels)
         frontier = ready
     return base.join(levels, "node", "left").select("node", F.col("level").cast("int"), "n_fathers")
 

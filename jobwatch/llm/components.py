@@ -1,0 +1,34 @@
+"""Connected groups of linked items, by alternating star contraction.
+
+Each round hangs every item's neighbours below the least of them, first the
+larger neighbours, then the smaller ones. Long chains shrink by halves, so few
+rounds are needed. Only two numbers a round reach the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobwatch.session import ensure_checkpoint_dir
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Groups of items joined by links ``(a, b)`` in either direction.
+
+    Returns ``(node, component)`` for every item that is linked with another
+    one; ``component`` is the least item of its group. Links with a null end
+    or from an item to itself count for nothing.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")).filter("a is not null and b is not null and a <> b").distinct().checkpoint()
+    before = None
+    while before != (now := edges.agg(F.count("*"), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()):
+        before = now
+        both = edges.select(F.col("big").alias("u"), F.col("small").alias("v")).union(edges.select("small", "big"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("big"), F.col("least").alias("small")).distinct()
+        roots = large.groupBy("big").agg(F.min("small").alias("root"))
+        small = large.join(roots, "big").select(F.col("small").alias("big"), F.col("root").alias("small")).filter("big <> small")
+        edges = small.union(roots.select("big", F.col("root").alias("small"))).distinct().checkpoint()
+    return edges.select(F.col("big").alias("node"), F.col("small").alias("component")).union(edges.select("small", "small").distinct())

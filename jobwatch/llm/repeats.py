@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, spread, text_chunks
+from jobwatch.llm.storage import release_shuffles
+from jobwatch.session import ensure_checkpoint_dir
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
@@ -113,11 +115,9 @@ def _anchors(docs: DataFrame) -> DataFrame:
                 owner, keys = owner[order], keys[order]
                 new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)]
                 rows = pa.array(first + owner[new])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[new].view(np.int64)), batch.column("doc_id").take(rows), batch.column("text_hash").take(rows)], ["anchor", "doc_id", "text_hash"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), batch.column("doc_id").take(rows)], ["anchor", "doc_id"])
 
-    return docs.select("doc_id", "text_hash", "text").mapInArrow(find, f"anchor long, {_ROW}")
+    return docs.mapInArrow(find, "anchor long, doc_id long")
 
 
 def _shared_segments(docs: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
                 places = start[order] - offsets[owner[order]]
                 yield _segment_rows(batch, first, owner[one], keys[one].view(np.int64), texts, places, None, np.append(at, len(order)))
 
-    return docs.select("doc_id", "text_hash", "text", "anchors").mapInArrow(cut, f"anchor long, {_ROW}, segment binary, starts array<int>, ends array<int>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "anchors").mapInArrow(cut, f"anchor long, {_ROW}, segment binary, starts array<int>, ends array<int>")
 
 
 def _segment_rows(batch: pa.RecordBatch, first: int, owner: np.ndarray, keys: np.ndarray, texts: list[bytes] | None, starts: np.ndarray, ends: np.ndarray | None, offsets: np.ndarray | None = None) -> pa.RecordBatch:
@@ -230,29 +230,32 @@ def _look_up(family: IndexFamily, batches: list[pa.RecordBatch]) -> pa.RecordBat
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """The byte ranges of each text that smaller documents have.
 
-    Returns the rows of ``docs`` as ``doc_id``, ``text``, ``starts`` and
-    ``ends`` (of ranges in the UTF-8 text that may overlap; null without any).
+    Returns the rows of ``docs`` as ``doc_id``, ``text``, ``text_hash`` and
+    ``ranges``: lists of starts and ends in the UTF-8 text, which may overlap,
+    and the hash of the text that they belong to, as ids may repeat.
     Rows with the same id don't count as repeats of each other. A row without
     an id keeps all its text and makes no other lose any.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    usable = keyed.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH_BYTES))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = rows.filter("doc_id is not null")
     lists = Window.partitionBy("anchor")
+    ensure_checkpoint_dir(docs.sparkSession)
     shared = (
-        _anchors(usable)
+        _anchors(named)
         .withColumn("least", F.min("doc_id").over(lists))
         .withColumn("most", F.max("doc_id").over(lists))
         .filter("least < most")
-        .groupBy("doc_id", "text_hash")
+        .repartition("doc_id")
+        .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors"))
+        .checkpoint()
     )
-    found = _shared_segments(keyed.join(shared, ["doc_id", "text_hash"]))
-    ranges = (
-        _repeats(found.repartition("anchor").sortWithinPartitions("doc_id"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
-    )
-    return keyed.join(ranges, ["doc_id", "text_hash"], "left").select("doc_id", "text", "starts", "ends")
+    release_shuffles(docs.sparkSession)
+    # Both joins deal the texts out by id, so Spark does it once.
+    found = _repeats(_shared_segments(named.join(shared, "doc_id")).repartition("anchor").sortWithinPartitions("doc_id"))
+    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "starts", "ends")).alias("ranges"))
+    nameless = rows.filter("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    return named.join(ranges, "doc_id", "left").unionByName(nameless).withColumn("text_hash", F.xxhash64("text"))
 
 
 def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
@@ -264,10 +267,15 @@ def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes,
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int]]:
-    none = np.zeros(0, np.int64)
-    for text, starts, ends in zip(batch.column("text"), batch.column("starts"), batch.column("ends"), strict=True):
-        data = text.as_buffer().to_pybytes() if text.is_valid else b""
-        yield remaining(data, starts.values.to_numpy(), ends.values.to_numpy()) if starts.is_valid else remaining(data, none, none)
+    """What is left of each text, as ``remaining`` tells."""
+    lists = batch.column("ranges")
+    until = lists.offsets.to_numpy()
+    of, starts, ends = (lists.values.field(i) for i in range(3))
+    of, at, starts, ends = of.to_numpy(), starts.offsets.to_numpy(), starts.values.to_numpy(), ends.values.to_numpy()
+    for i, (text, own) in enumerate(zip(batch.column("text"), batch.column("text_hash").to_numpy(), strict=True)):
+        mine = until[i] + np.flatnonzero(of[until[i] : until[i + 1]] == own)
+        places = spread(at[mine], at[mine + 1] - at[mine])
+        yield remaining(text.as_buffer().to_pybytes() if text.is_valid else b"", starts[places], ends[places])
 
 
 def removal_summary(docs: DataFrame) -> DataFrame:

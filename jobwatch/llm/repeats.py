@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, spread, text_chunks
 from jobwatch.llm.storage import release_shuffles
@@ -236,7 +237,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     Rows with the same id don't count as repeats of each other. A row without
     an id keeps all its text and makes no other lose any.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select("doc_id", "text")
+    if rows.schema["doc_id"].dataType != LongType():
+        rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = rows.filter("doc_id is not null")
     lists = Window.partitionBy("anchor")
     ensure_checkpoint_dir(docs.sparkSession)

@@ -102,7 +102,7 @@ def runs(start: np.ndarray, end: np.ndarray, group: np.ndarray) -> tuple[np.ndar
     return start[new], reach[np.append(new[1:], len(start)) - 1] - wide[new], group[new]
 
 
-_ROW = "doc_id long, text_hash long"
+_ROW = "doc_id long, text_hash int"
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
                 places = start[order] - offsets[owner[order]]
                 yield _segment_rows(batch, first, owner[one], keys[one].view(np.int64), texts, places, None, np.append(at, len(order)))
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "anchors").mapInArrow(cut, f"anchor long, {_ROW}, segment binary, starts array<int>, ends array<int>")
+    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text", "anchors").mapInArrow(cut, f"anchor long, {_ROW}, segment binary, starts array<int>, ends array<int>")
 
 
 def _segment_rows(batch: pa.RecordBatch, first: int, owner: np.ndarray, keys: np.ndarray, texts: list[bytes] | None, starts: np.ndarray, ends: np.ndarray | None, offsets: np.ndarray | None = None) -> pa.RecordBatch:
@@ -170,7 +170,7 @@ def _segment_rows(batch: pa.RecordBatch, first: int, owner: np.ndarray, keys: np
     doc, text = (batch.column(c).take(rows) for c in ("doc_id", "text_hash"))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(keys) if texts is not None else text,
+            pa.array(keys) if texts is not None else doc,
             doc,
             text,
             pa.nulls(n, pa.binary()) if texts is None else pa.array(texts, pa.binary()),
@@ -258,7 +258,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     found = _repeats(_shared_segments(named.join(shared, "doc_id")).repartition("anchor").sortWithinPartitions("doc_id"))
     ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "starts", "ends")).alias("ranges"))
     nameless = rows.filter("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    return named.join(ranges, "doc_id", "left").unionByName(nameless).withColumn("text_hash", F.xxhash64("text"))
+    return named.join(ranges, "doc_id", "left").unionByName(nameless).withColumn("text_hash", F.hash("text"))
 
 
 def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import SparkSession
 
 
 def release_shuffles(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of finished steps.
 
-    Spark deletes them once the driver's garbage collector has found that
+    Spark deletes them once the driver's garbage collectors have found that
     nothing refers to them, which an idle driver may not do for half an hour.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()

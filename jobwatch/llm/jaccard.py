@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, ascii_lower, mix, spread, text_chunks, words
 from jobwatch.llm.components import components
+from jobwatch.llm.storage import release_shuffles, stored
 from jobwatch.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -211,7 +212,7 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between alike sets, enough to connect every group of them."""
-    keys = _rare_shingles(sets).checkpoint()
+    keys = stored(_rare_shingles(sets), "rare_shingles")
     hubs = keys.groupBy("shingle").agg(F.min("set_id").alias("b"))
     votes = keys.join(hubs, "shingle").filter("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").count()
     first = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
@@ -242,7 +243,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     lists = Window.partitionBy("shingle")
-    partnered = (
+    partnered = stored(
         _postings(docs)
         .withColumn("least", F.min("set_id").over(lists))
         .withColumn("most", F.max("set_id").over(lists))
@@ -251,11 +252,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .count()
         .filter(F.col("count") * 100 >= F.col("n") * PERCENT)
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .checkpoint()
+        .agg(F.min("doc_id").alias("doc_id")),
+        "partnered_sets",
     )
-    sets = _sets(docs, partnered).checkpoint()
+    release_shuffles(docs.sparkSession)
+    sets = stored(_sets(docs, partnered), "shingle_sets")
     groups = components(link_sets(sets))
+    release_shuffles(docs.sparkSession)
     rows = _measure(docs).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = rows.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, spread, text_chunks
-from jobwatch.llm.storage import release_shuffles
-from jobwatch.session import ensure_checkpoint_dir
+from jobwatch.llm.storage import release_shuffles, stored
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
@@ -242,16 +241,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = rows.filter("doc_id is not null")
     lists = Window.partitionBy("anchor")
-    ensure_checkpoint_dir(docs.sparkSession)
-    shared = (
+    shared = stored(
         _anchors(named)
         .withColumn("least", F.min("doc_id").over(lists))
         .withColumn("most", F.max("doc_id").over(lists))
         .filter("least < most")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("anchors"))
-        .checkpoint()
+        .agg(F.collect_list("anchor").alias("anchors")),
+        "shared_anchors",
     )
     release_shuffles(docs.sparkSession)
     # Both joins deal the texts out by id, so Spark does it once.

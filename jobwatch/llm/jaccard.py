@@ -206,14 +206,16 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
         .withColumn("sets", F.count("*").over(lists))
         .withColumn("place", F.row_number().over(rarest))
         .filter((F.col("place") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1) & (F.col("sets") > 1))
-        .select("shingle", "set_id", "n")
+        .select("shingle", "set_id", "n", "place", "sets")
     )
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between alike sets, enough to connect every group of them."""
     keys = stored(_rare_shingles(sets), "rare_shingles")
-    hubs = keys.groupBy("shingle").agg(F.min("set_id").alias("b"))
+    # The original of many edited copies has the most common shingles and is alike to the most of them.
+    central = keys.groupBy("set_id").agg((F.sum("sets") / F.first("n")).alias("central"))
+    hubs = keys.join(central, "set_id").groupBy("shingle").agg(F.max_by("set_id", F.struct("central", "set_id")).alias("b"))
     votes = keys.join(hubs, "shingle").filter("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").count()
     first = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = _alike(first, sets).checkpoint()
@@ -222,10 +224,14 @@ def link_sets(sets: DataFrame) -> DataFrame:
     marked = keys.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     most = marked.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
     mixed = marked.join(most.filter("parts > 1"), "shingle")
-    few = mixed.filter("component <> most").select("shingle", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_component"))
+    few = mixed.filter("component <> most").select(
+        "shingle", F.col("set_id").alias("x"), F.col("n").alias("x_n"), F.col("place").alias("x_place"), F.col("component").alias("x_component")
+    )
+    # At the rarest shingle that alike sets share, enough shingles must follow in both.
+    enough = (1 + F.least(F.col("n") - F.col("place"), F.col("x_n") - F.col("x_place"))) * (100 + PERCENT) >= (F.col("n") + F.col("x_n")) * PERCENT
     pairs = (
         few.join(mixed, "shingle")
-        .filter((F.col("component") != F.col("x_component")) & (F.least("n", "x_n") * 100 >= F.greatest("n", "x_n") * PERCENT))
+        .filter((F.col("component") != F.col("x_component")) & enough)
         .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b"))
         .distinct()
     )

@@ -130,7 +130,7 @@ def best_path(found: list[Block]) -> tuple[str, ...] | None:
     scores: defaultdict[tuple[str, ...], float] = defaultdict(float)
     for b in found:
         weight = float(len(b.text) - 2 * b.linked)
-        for depth in range(len(b.path), 0, -1):
+        for depth in range(len(b.path), -1, -1):
             scores[b.path[:depth]] += weight
             weight /= 2
     best = max(scores, key=lambda p: (scores[p], p), default=None)
@@ -147,7 +147,7 @@ def vote(pages: DataFrame) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = [best_path(blocks(p or "")) for p in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([p and "/".join(p) for p in paths], pa.string())], ["host", "path"])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([None if p is None else "/".join(p) for p in paths], pa.string())], ["host", "path"])
 
     votes = pages.select(host(), "html").mapInArrow(candidates, "host string, path string").filter("path is not null").groupBy("host", "path").count()
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
@@ -173,9 +173,9 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True):
                 found = blocks(page or "")
-                text = text_under(found, tuple(path.split("/"))) if path else ""
+                text = text_under(found, tuple(path.split("/")) if path else ()) if path is not None else ""
                 own = None if text else best_path(found)
-                texts.append(text_under(found, own) if own else text)
+                texts.append(text if own is None else text_under(found, own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["page_id", "url", "text", "n_chars"],

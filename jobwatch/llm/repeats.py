@@ -130,12 +130,13 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
-            shared, until = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            shared, until = lists.values.to_numpy().view(np.uint32).astype(np.uint64), lists.offsets.to_numpy()
             for first, end, data, offsets in text_chunks(batch):
                 owner, start, count, keys = segments(data, offsets)
                 # An anchor counts if its own document lists it: look up both together.
                 listed = np.repeat(np.arange(end - first), np.diff(until[first : end + 1])).astype(np.uint64)
                 salt = np.uint64(0x9E3779B97F4A7C15)
+                keys &= np.uint64(0x7FFFFFFF)
                 keep = np.isin(keys ^ (owner.astype(np.uint64) * salt), shared[until[first] : until[end]] ^ (listed * salt))
                 owner, start, count, keys = owner[keep], start[keep], count[keep], keys[keep]
                 if not len(owner):
@@ -148,7 +149,7 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
                 again = doc > least[which]
                 o, s = owner[again], start[again] - offsets[owner[again]]
                 s, e, o = runs(s, s + (stop - start)[again], o)
-                yield _segment_rows(batch, first, o, np.zeros(len(o), np.int64), None, s, e)
+                yield _segment_rows(batch, first, o, None, None, s, e)
                 # Equal segments of one document become one row with several places.
                 rest = np.flatnonzero(~again)
                 order = rest[np.lexsort((start[rest], which[rest], owner[rest]))]
@@ -158,18 +159,18 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
                 plain = data.tobytes()
                 texts = [plain[a:b] for a, b in zip(start[one].tolist(), stop[one].tolist(), strict=True)]
                 places = start[order] - offsets[owner[order]]
-                yield _segment_rows(batch, first, owner[one], keys[one].view(np.int64), texts, places, None, np.append(at, len(order)))
+                yield _segment_rows(batch, first, owner[one], keys[one].astype(np.uint32).view(np.int32), texts, places, None, np.append(at, len(order)))
 
-    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text", "anchors").mapInArrow(cut, f"anchor long, {_ROW}, segment binary, starts array<int>, ends array<int>")
+    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text", "anchors").mapInArrow(cut, f"anchor int, {_ROW}, segment binary, starts array<int>, ends array<int>")
 
 
-def _segment_rows(batch: pa.RecordBatch, first: int, owner: np.ndarray, keys: np.ndarray, texts: list[bytes] | None, starts: np.ndarray, ends: np.ndarray | None, offsets: np.ndarray | None = None) -> pa.RecordBatch:
+def _segment_rows(batch: pa.RecordBatch, first: int, owner: np.ndarray, keys: np.ndarray | None, texts: list[bytes] | None, starts: np.ndarray, ends: np.ndarray | None, offsets: np.ndarray | None = None) -> pa.RecordBatch:
     n, rows = len(owner), pa.array(first + owner)
     each = pa.array((np.arange(n + 1) if offsets is None else offsets).astype(np.int32))
     doc, text = (batch.column(c).take(rows) for c in ("doc_id", "text_hash"))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(keys) if texts is not None else doc,
+            doc.cast(pa.int32(), safe=False) if keys is None else pa.array(keys),
             doc,
             text,
             pa.nulls(n, pa.binary()) if texts is None else pa.array(texts, pa.binary()),
@@ -246,6 +247,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .withColumn("least", F.min("doc_id").over(lists))
         .withColumn("most", F.max("doc_id").over(lists))
         .filter("least < most")
+        .select("doc_id", F.col("anchor").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("anchor"))  # half a hash is enough within a document
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("anchors")),

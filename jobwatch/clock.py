@@ -28,9 +28,6 @@ class Clock:
         return self.as_of - dt.timedelta(days=1)
 
 
-_cache: dict[str, Clock] = {}
-
-
 def _latest_landing(spark: SparkSession, data_dir: str) -> dt.datetime | None:
     latest = None
     for table, column in (("feed_pages", "fetched_at"), ("definition_files", "landed_at")):
@@ -49,14 +46,10 @@ def run_clock(spark: SparkSession, data_dir: str) -> Clock:
     if as_of_conf:
         as_of = dt.date.fromisoformat(as_of_conf)
     else:
-        key = data_dir.rstrip("/")
-        if key not in _cache:
-            latest = _latest_landing(spark, data_dir)
-            if latest is None:
-                raise ValueError(f"no landed pages or exports under {data_dir}; set jobwatch.as_of")
-            d = latest.date()
-            _cache[key] = Clock(d, dt.datetime.combine(d + dt.timedelta(days=1), dt.time()))
-        as_of = _cache[key].as_of
+        latest = _latest_landing(spark, data_dir)
+        if latest is None:
+            raise ValueError(f"no landed pages or exports under {data_dir}; set jobwatch.as_of")
+        as_of = latest.date()
     now = (
         dt.datetime.fromisoformat(now_conf)
         if now_conf

@@ -285,7 +285,7 @@ def compact_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history rewritten as a month-partitioned table."""
     history = _t(spark, data_dir, "run_history").withColumn("period", C.start_period("start_time"))
     return _store(spark, "compact_run_history").write(
-        spread_by_month(history, ops.RUN_KEY), "run_history", partition_by=["period"]
+        spread_by_month(history), "run_history", partition_by=["period"]
     )
 
 
@@ -296,8 +296,8 @@ def _definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.parse_definitions(definitions.scan_definition_files(_t(spark, data_dir, "definition_files")))
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.parse_pages(_t(spark, data_dir, "feed_pages"))
+def _pages(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    return feeds.parse_pages(_t(spark, data_dir, "feed_pages"), feed)
 
 
 def scan_definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,20 +332,20 @@ def extract_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_active_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active-feed listing rows with named columns and a four-digit-year order date."""
-    return feeds.read_active_feed(feeds.extract_feed_tables(_pages(spark, data_dir)))
+    return feeds.read_active_feed(feeds.extract_feed_tables(_pages(spark, data_dir, "active")))
 
 
 def read_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """History listings of yesterday and today, every application."""
     clock = run_clock(spark, data_dir)
     return feeds.read_history_feed(
-        feeds.extract_feed_tables(_pages(spark, data_dir)), "", clock.yesterday, clock.as_of
+        feeds.extract_feed_tables(_pages(spark, data_dir, "history")), "", clock.yesterday, clock.as_of
     )
 
 
 def read_blacklist_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blacklist listing rows of every landed blacklist page."""
-    return feeds.read_blacklist_feed(feeds.extract_feed_tables(_pages(spark, data_dir)))
+    return feeds.read_blacklist_feed(feeds.extract_feed_tables(_pages(spark, data_dir, "blacklist")))
 
 
 def feed_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +355,7 @@ def feed_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blacklist_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs each blacklist listing adds or removes compared with the previous listing."""
-    parsed = _pages(spark, data_dir)
+    parsed = _pages(spark, data_dir, "blacklist")
     return reports.blacklist_feed_changes(parsed, feeds.read_blacklist_feed(feeds.extract_feed_tables(parsed)))
 
 
@@ -428,8 +428,10 @@ def refresh_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- run ingestion
 
 
-def _listing(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
-    parsed = _pages(spark, data_dir)
+def _listing(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, feed: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    parsed = _pages(spark, data_dir, feed)
     if store is not None:
         parsed = store.write(parsed, "_parsed_pages")
         store.write(feeds.feed_page_rejects(parsed), "feed_page_rejects")
@@ -438,7 +440,7 @@ def _listing(spark: SparkSession, data_dir: str, store: TableStore | None = None
 
 def new_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active-feed attempts not yet stored, after keeping the last listing per order."""
-    _, rows = _listing(spark, data_dir)
+    _, rows = _listing(spark, data_dir, feed="active")
     fresh = monitoring.new_active_runs(feeds.read_active_feed(rows), _t(spark, data_dir, "active_runs"))
     return fresh.select(
         "job_name", "order_id", "order_date", "start_time", "end_time", "folder", "application",
@@ -450,7 +452,7 @@ def ingest_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next stored active-run table from the landed active pages; a new attempt replaces its order's row."""
     clock = run_clock(spark, data_dir)
     store = _store(spark, "ingest_active_runs")
-    _, rows = _listing(spark, data_dir, store)
+    _, rows = _listing(spark, data_dir, store, "active")
     nxt = monitoring.ingest_active_runs(
         feeds.read_active_feed(rows), _t(spark, data_dir, "active_runs"), _t(spark, data_dir, "job_catalog"), clock.now
     )
@@ -461,7 +463,7 @@ def ingest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next stored run history from the landed history pages; the latest listing of an attempt wins."""
     clock = run_clock(spark, data_dir)
     store = _store(spark, "ingest_history_runs")
-    _, rows = _listing(spark, data_dir, store)
+    _, rows = _listing(spark, data_dir, store, "history")
     nxt = monitoring.ingest_history_runs(
         feeds.read_history_feed(rows), _t(spark, data_dir, "run_history"), _t(spark, data_dir, "job_catalog"), clock.now
     )
@@ -471,7 +473,7 @@ def ingest_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next stored blacklist: the latest landed blacklist listing with job ids attached by name."""
     store = _store(spark, "ingest_blacklist")
-    parsed, rows = _listing(spark, data_dir, store)
+    parsed, rows = _listing(spark, data_dir, store, "blacklist")
     nxt = monitoring.latest_blacklist(parsed, feeds.read_blacklist_feed(rows), _t(spark, data_dir, "job_catalog"))
     return store.write(nxt, "job_blacklist")
 
@@ -527,6 +529,12 @@ def _closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.dependency_closure(_edges(spark, data_dir))
 
 
+def _direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closure's pairs of distance 1: the edges alone."""
+    edges = _edges(spark, data_dir).select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"))
+    return edges.distinct().withColumn("distance", F.lit(1))
+
+
 def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upstream-downstream pair of the dependency graph with its shortest distance."""
     return _closure(spark, data_dir)
@@ -544,7 +552,7 @@ def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_job_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All defined jobs partitioned into groups linked by dependencies in either direction."""
-    return dependencies.connected_job_groups(_t(spark, data_dir, "job_catalog"), _closure(spark, data_dir))
+    return dependencies.connected_job_groups(_t(spark, data_dir, "job_catalog"), _direct(spark, data_dir))
 
 
 def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,7 +565,7 @@ def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_impact_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs ranked by how much of the schedule depends on them (PageRank over reversed dependencies)."""
-    return dependencies.job_impact_rank(_closure(spark, data_dir))
+    return dependencies.job_impact_rank(_direct(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streams
@@ -662,7 +670,7 @@ def blacklist_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = run_clock(spark, data_dir)
     catalog = _t(spark, data_dir, "job_catalog")
     names = reports.job_config_names(catalog, _t(spark, data_dir, "job_params"))
-    parsed, rows = _listing(spark, data_dir)
+    parsed, rows = _listing(spark, data_dir, feed="blacklist")
     listed = (
         _t(spark, data_dir, "job_blacklist")
         .select("job_name")

@@ -9,13 +9,13 @@ unbounded plan nor depends on executor-local state.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -33,7 +33,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     e = _cut(edges.select("src", "dst").distinct())
     paths = _cut(e.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"), F.lit(1).alias("distance")))
     frontier = paths
-    for d in range(2, MAX_ROUNDS):
+    for d in itertools.count(2):
         step = (
             frontier.join(e, frontier["descendant"] == e["src"])
             .select("ancestor", F.col("dst").alias("descendant"))
@@ -61,7 +61,7 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
     levels = _cut(base.where(F.col("n_fathers") == 0).select("node", F.lit(0).alias("level")))
     frontier = levels
     rounds = 0
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Only children of the newest nodes can become ready now.
         candidates = frontier.join(e, frontier["node"] == e["src"]).select(F.col("dst").alias("node")).distinct()
         candidates = candidates.join(levels.select("node"), "node", "left_anti")
@@ -103,7 +103,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = _cut(und.where(F.col("src") != F.col("dst")).distinct())
     labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("_offer")
         )
@@ -122,7 +122,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:
     """Stationary PageRank over ``src -> dst`` edges (duplicates once, self-edges
     dropped); nodes without out-edges spread their score evenly. Iterates until
-    the L1 change falls below ``tol``."""
+    the L1 change falls below ``tol``, and raises if ``max_rounds`` don't get it there."""
     spark: SparkSession = edges.sparkSession
     all_nodes = nodes_of(edges)
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
@@ -160,5 +160,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         ).first()
         ranks = nxt.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("node", "score")
+            return ranks.select("node", "score")
+    raise RuntimeError(f"PageRank still changes by {delta} after {max_rounds} rounds")

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwatch.session import ensure_checkpoint_dir
+
 
 def exact_percentiles(
     df: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
@@ -83,7 +85,9 @@ def global_rank(df: DataFrame, measure: str, rank_name: str = "rank", partitions
     partitions before it. The offset table has one row per partition.
     """
     n = partitions or max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, F.col(measure).desc()).withColumn("_p", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # Kept, so that ranks and partition sizes come from the same ranges: each run of a range partitioning samples anew.
+    ranged = df.repartitionByRange(n, F.col(measure).desc()).withColumn("_p", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_r", F.rank().over(Window.partitionBy("_p").orderBy(F.col(measure).desc())))
     sizes = ranged.groupBy("_p").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

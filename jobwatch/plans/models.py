@@ -87,18 +87,6 @@ def _auc(df: DataFrame, score: str) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC").evaluate(df)
 
 
-def auc_standard_error(auc: float, positives: float, negatives: float) -> float:
-    """Hanley-McNeil standard error of an AUC estimate."""
-    if positives < 1 or negatives < 1:
-        return float("inf")
-    q1 = auc / (2 - auc)
-    q2 = 2 * auc * auc / (1 + auc)
-    var = (auc * (1 - auc) + (positives - 1) * (q1 - auc * auc) + (negatives - 1) * (q2 - auc * auc)) / (
-        positives * negatives
-    )
-    return max(var, 0.0) ** 0.5
-
-
 def with_baseline_rate(rows: DataFrame, train: DataFrame, prior: float) -> DataFrame:
     """The job's plain training failure rate, or the overall rate for unseen jobs."""
     rates = train.groupBy("job_name").agg(F.avg("label").alias("baseline_rate"))
@@ -107,7 +95,7 @@ def with_baseline_rate(rows: DataFrame, train: DataFrame, prior: float) -> DataF
 
 @dataclass
 class RiskModel:
-    model: PipelineModel | None  # None when the model is not clearly better than the baseline on the hold-out month
+    model: PipelineModel | None  # None when the job rates are served
     prior: float
     holdout_auc_model: float
     holdout_auc_baseline: float
@@ -123,9 +111,12 @@ def _fill_categorical(df: DataFrame) -> DataFrame:
     )
 
 
-def train_failure_risk(labelled: DataFrame, train_end: str, holdout_start: str) -> RiskModel:
-    """Fits on runs before ``train_end``; the month before it is held out
-    first to compare the model with the job-rate baseline."""
+def train_failure_risk(labelled: DataFrame, train_end: str, holdout_start: str, use_pipeline: bool = False) -> RiskModel:
+    """Fits on runs before ``train_end``.
+
+    ``use_pipeline`` chooses what is served: the fitted pipeline, or each
+    job's failure rate. The month before ``train_end`` is held out first to
+    report how well both do; the report doesn't change the choice."""
     train = labelled.where(F.col("start_time") < train_end).cache()
     early = train.where(F.col("start_time") < holdout_start)
     hold = train.where(F.col("start_time") >= holdout_start)
@@ -136,12 +127,9 @@ def train_failure_risk(labelled: DataFrame, train_end: str, holdout_start: str)
     scored = candidate.transform(hold_rows).withColumn("_p", vector_to_array("probability")[1])
     auc_model = _auc(scored, "_p")
     auc_base = _auc(with_baseline_rate(hold, early, early_prior), "baseline_rate")
-    positives, total = hold.agg(F.sum("label"), F.count("*")).first()
-    margin = 2 * auc_standard_error(auc_model, positives or 0, total - (positives or 0))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     final = None
-    # The richer model replaces the baseline only when it is clearly better.
-    if auc_model >= auc_base + margin:
+    if use_pipeline:
         final = _pipeline().fit(_fill_categorical(with_history_features(train, train, prior)))
     train.unpersist()
     return RiskModel(final, prior, auc_model, auc_base)
@@ -180,16 +168,17 @@ def runtime_profiles(durations: DataFrame, min_runs: int = 5) -> DataFrame:
     """Per job, time band (6-hour block) and day type: quartiles of duration.
 
     Cells with fewer than ``min_runs`` durations fall back to the job's whole
-    profile. Quartiles come from a one-pass quantile summary per group."""
+    profile, and are null for jobs with fewer than that in all. Quartiles come from a one-pass quantile summary per group."""
     q = F.percentile_approx("execution_time", [0.25, 0.5, 0.75], 1000)
     cells = durations.groupBy("job_name", "hour_band", "day_type").agg(F.count("*").alias("n"), q.alias("_q"))
     jobs = durations.groupBy("job_name").agg(F.count("*").alias("job_n"), q.alias("_jq"))
     prof = cells.join(jobs, "job_name")
     use_cell = F.col("n") >= min_runs
     pick = F.when(use_cell, F.col("_q")).otherwise(F.col("_jq"))
-    return prof.where(F.col("job_n") >= min_runs).select(
+    known = F.col("job_n") >= min_runs
+    return prof.select(
         "job_name", "hour_band", "day_type", "n",
-        pick[0].cast("double").alias("q1"), pick[1].cast("double").alias("median"), pick[2].cast("double").alias("q3"),
+        *(F.when(known, pick[i].cast("double")).alias(name) for i, name in enumerate(("q1", "median", "q3"))),
     )
 
 
@@ -205,10 +194,11 @@ def with_profile_keys(runs: DataFrame) -> DataFrame:
 
 def runtime_anomalies(runs: DataFrame, fence: float = 3.0, min_runs: int = 5) -> tuple[DataFrame, DataFrame]:
     """Flags runs whose duration lies outside the interquartile fences of
-    their job's profile for the time band and day type; returns (profiles, scored runs)."""
+    their job's profile for the time band and day type. Runs of jobs without a
+    profile are kept, with null fences and no flag; returns (profiles, scored runs)."""
     d = with_profile_keys(runs)
     profiles = runtime_profiles(d, min_runs)
-    iqr = F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01))
+    iqr = F.when(F.col("q3").isNotNull(), F.greatest(F.col("q3") - F.col("q1"), F.lit(0.01)))
     scored = d.join(profiles.drop("n"), ["job_name", "hour_band", "day_type"]).select(
         *RUN_KEY,
         "execution_time",
@@ -221,7 +211,7 @@ def runtime_anomalies(runs: DataFrame, fence: float = 3.0, min_runs: int = 5) ->
     )
     flagged = scored.withColumn(
         "is_anomaly",
-        (F.col("execution_time") > F.col("upper_fence")) | (F.col("execution_time") < F.col("lower_fence")),
+        F.coalesce((F.col("execution_time") > F.col("upper_fence")) | (F.col("execution_time") < F.col("lower_fence")), F.lit(False)),
     )
     return profiles, flagged
 

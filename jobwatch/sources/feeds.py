@@ -49,8 +49,12 @@ def spread_documents(docs: DataFrame) -> DataFrame:
     return docs.repartition(2 * docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """One parse per page: listing rows, plus one marker row per page without a listing."""
+def parse_pages(pages: DataFrame, feed: str | None = None) -> DataFrame:
+    """One parse per page: listing rows, plus one marker row per page without a listing.
+
+    With ``feed``, only that feed's pages are read and parsed."""
+    if feed is not None:
+        pages = pages.where(F.col("feed") == feed)
     docs = spread_documents(pages.select("page_id", "feed", "fetched_at", "html"))
     return docs.mapInPandas(extract_batches, EXTRACTED_SCHEMA)
 

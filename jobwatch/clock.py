@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.sources.tables import table_path
+from jobwatch.sources.tables import is_written, table_path
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,10 @@ class Clock:
 def _latest_landing(spark: SparkSession, data_dir: str) -> dt.datetime | None:
     latest = None
     for table, column in (("feed_pages", "fetched_at"), ("definition_files", "landed_at")):
-        try:
-            v = spark.read.parquet(table_path(data_dir, table)).agg(F.max(column)).first()[0]
-        except Exception:  # table not landed in this folder
+        path = table_path(data_dir, table)
+        if not is_written(spark, path):
             continue
+        v = spark.read.parquet(path).agg(F.max(column)).first()[0]
         if v is not None and (latest is None or v > latest):
             latest = v
     return latest

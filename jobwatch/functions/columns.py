@@ -72,6 +72,13 @@ def packed_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike("^[0-9]{14}$"), F.try_to_timestamp(c, F.lit(PACKED_TS)))
 
 
+def _clock_seconds(c: Column | str) -> Column:
+    """Seconds from 1970 to a packed time as the clock shows it, whatever the session's time zone."""
+    c = _c(c)
+    parts = [F.substring(c, at, 2).try_cast("long") * size for at, size in ((9, 3600), (11, 60), (13, 1))]
+    return F.when(packed_timestamp(c).isNotNull(), F.unix_date(start_day(c)) * F.lit(86400).cast("long") + sum(parts[1:], parts[0]))
+
+
 def run_minutes(start: Column | str, end: Column | str, packed: bool = False) -> Column:
     """Run duration in minutes, rounded half up to two places, decimal(17,2).
 
@@ -80,12 +87,12 @@ def run_minutes(start: Column | str, end: Column | str, packed: bool = False) ->
     instead of the times, as a database does when it subtracts such values
     directly (10:59:30 to 11:00:30 then gives 68.33 instead of 1.00).
     """
-    s, e = packed_timestamp(start), packed_timestamp(end)
+    s, e = _clock_seconds(start), _clock_seconds(end)
     if packed:
         seconds = (_c(end).cast("decimal(20,0)") - _c(start).cast("decimal(20,0)"))
         seconds = F.when(s.isNotNull() & e.isNotNull(), seconds)
     else:
-        seconds = (e.cast("long") - s.cast("long")).cast("decimal(20,0)")
+        seconds = (e - s).cast("decimal(20,0)")
     return F.round(seconds / F.lit(60), 2).cast("decimal(17,2)")
 
 
@@ -115,11 +122,6 @@ def in_periods(start: Column | str, periods: Sequence[str]) -> Column:
     return (start >= F.lit(lo)) & (start < F.lit(nxt)) & start_period(start).isin(*periods)
 
 
-def starts_with_period(start: Column | str, period: str) -> Column:
-    start = _c(start)
-    return start.startswith(period)
-
-
 def repair_date(c: Column | str, repairs=R.RESERVATION_DATE_REPAIRS) -> Column:
     """Hand-typed d/M/yyyy date after literal repairs; null when not a date."""
     text = _c(c)
@@ -259,10 +261,3 @@ def parse_max_wait(c: Column | str) -> Column:
     """MAXWAIT text to tinyint; null unless an integer in range."""
     c = _c(c)
     return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("tinyint"))
-
-
-def null_safe_equal(left, right, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

@@ -386,10 +386,11 @@ def assign_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sync_catalog(spark: SparkSession, data_dir: str, store: TableStore):
     clock = run_clock(spark, data_dir)
     parsed = store.write(_definitions(spark, data_dir), "_parsed_definitions")
+    # Written first: without a usable file the sync stops, and the rejects say why.
+    store.write(definitions.definition_rejects(parsed), "definition_rejects")
     result = catalog_sync.sync_job_catalog(
         parsed, _t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "run_history"), clock.now
     )
-    store.write(result.rejects, "definition_rejects")
     catalog = store.write(result.catalog, "job")
     return clock, parsed, result, catalog
 
@@ -547,7 +548,7 @@ def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that wait on each other in a cycle, grouped, which the scheduler can never release."""
-    return dependencies.dependency_cycles(_closure(spark, data_dir))
+    return dependencies.dependency_cycles(_edges(spark, data_dir))
 
 
 def connected_job_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,7 +560,7 @@ def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each job failing on a day this month, how many jobs wait on it directly or indirectly."""
     clock = run_clock(spark, data_dir)
     return dependencies.failure_blast_radius(
-        _unified(spark, data_dir, _month_filter(clock)), _closure(spark, data_dir), clock.as_of
+        _unified(spark, data_dir, _month_filter(clock)), _edges(spark, data_dir), clock.as_of
     )
 
 
@@ -568,6 +569,12 @@ def job_impact_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.job_impact_rank(_direct(spark, data_dir))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Lets SQL queries of the session read ``job_dependencies`` and ``blacklist_aging`` by name."""
+    job_dependencies(spark, data_dir).createOrReplaceTempView("job_dependencies")
+    blacklist_aging(spark, data_dir).createOrReplaceTempView("blacklist_aging")
+
+
 # ---------------------------------------------------------------- streams
 
 

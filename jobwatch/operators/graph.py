@@ -26,12 +26,14 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def transitive_closure(edges: DataFrame) -> DataFrame:
+def transitive_closure(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """All (ancestor, descendant, distance) pairs joined by a path of one or
     more edges, with the fewest edges. Breadth-first: pairs found in round d
-    have distance d, so the first discovery is the shortest."""
+    have distance d, so the first discovery is the shortest. With ``starts`` (column ``node``)
+    only paths from those nodes are followed."""
     e = _cut(edges.select("src", "dst").distinct())
-    paths = _cut(e.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"), F.lit(1).alias("distance")))
+    first = e if starts is None else e.join(starts.select(F.col("node").alias("src")), "src", "left_semi")
+    paths = _cut(first.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"), F.lit(1).alias("distance")))
     frontier = paths
     for d in itertools.count(2):
         step = (
@@ -86,6 +88,19 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
     return base.join(levels, "node", "left").select("node", F.col("level").cast("int"), "n_fathers")
 
 
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The edges left when nodes that nothing leads to, or that lead nowhere, are
+    dropped until there are none. Every cycle lies in them."""
+    core = _cut(edges.select("src", "dst").distinct())
+    before, left = None, core.count()
+    while left != before:
+        reached = core.select(F.col("dst").alias("src")).distinct()
+        leading = core.select(F.col("src").alias("dst")).distinct()
+        core = _cut(core.join(reached, "src", "left_semi").join(leading, "dst", "left_semi").select("src", "dst"))
+        before, left = left, core.count()
+    return core
+
+
 def strongly_connected_groups(closure: DataFrame) -> DataFrame:
     """Nodes on a cycle with their group: the nodes each reaches and is reached by.
     group_id is the least name of the group."""

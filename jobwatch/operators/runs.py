@@ -96,16 +96,6 @@ def attach_job_id(df: DataFrame, catalog: DataFrame, missing: int | None = -1) -
     return out.select(jid.alias("job_id"), *cols)
 
 
-def with_run_columns(runs: DataFrame) -> DataFrame:
-    """Period, day and duration of each run."""
-    return runs.withColumns(
-        {
-            "period": C.start_period("start_time"),
-            "execution_time": C.run_minutes("start_time", "end_time"),
-        }
-    )
-
-
 def drop_unnamed_runs(df: DataFrame) -> DataFrame:
     """Drops listing rows without a job name, which removes header rows."""
     return df.where(F.col("job_name").isNotNull())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ def read_table(
     return df
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``. Storage errors are raised, not taken for its absence."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 class TableStore:
     """Writes result tables under one folder and reads them back.
 

@@ -19,7 +19,6 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +28,13 @@ from jobwatch.functions import columns as C
 from jobwatch.operators.runs import RUN_COLUMNS
 from jobwatch.session import shared_dir
 from jobwatch.sources import feeds
+from jobwatch.sources.tables import is_written
 from jobwatch.streaming.alerts import ALERT_SCHEMA, ALERT_STATE_SCHEMA, first_failure
 
 PAGE_SCHEMA = "page_id bigint, feed string, url string, fetched_at timestamp_ntz, html string"
 PAGE_ORDER = ["fetched_at", "page_id"]
+STATE_VERSION = 1
+"""Raise it when streams can't go on from the state and tables that earlier code wrote."""
 
 
 def landing_glob(path: str) -> str:
@@ -41,20 +43,10 @@ def landing_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def code_fingerprint() -> str:
-    """Digest of this package's source, so state written by other code is never resumed."""
-    package = Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")) + sorted(package.rglob("*.sql")):
-        h.update(path.relative_to(package).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:10]
-
-
 def state_dir(spark: SparkSession, name: str, *inputs: str) -> str:
     """A stable folder for a stream's checkpoint and tables, per set of inputs
-    and version of the code; a restart with the same inputs and code resumes."""
-    digest = hashlib.sha1("|".join([code_fingerprint(), *inputs]).encode()).hexdigest()[:12]
+    and ``STATE_VERSION``; a restart with the same inputs resumes."""
+    digest = hashlib.sha1("|".join([str(STATE_VERSION), *inputs]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/jobwatch/streams/{name}-{digest}"
 
 
@@ -75,10 +67,8 @@ class VersionedTables:
     schemas: dict[str, object]
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id long").parquet(f"{self.root}/commits")
-        except Exception:  # nothing committed yet
-            return None
+        path = f"{self.root}/commits"
+        return self.spark.read.schema("batch_id long").parquet(path) if is_written(self.spark, path) else None
 
     def last_before(self, batch_id: int) -> int | None:
         commits = self._commits()
@@ -102,14 +92,13 @@ class VersionedTables:
         )
 
     def applied_pages(self, batch_id: int) -> DataFrame | None:
-        try:
-            log = (
-                self.spark.read.schema("page_id long, batch_id long")
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/applied")
-            )
-        except Exception:
+        if self._commits() is None:
             return None
+        log = (
+            self.spark.read.schema("page_id long, batch_id long")
+            .option("recursiveFileLookup", "true")
+            .parquet(f"{self.root}/applied")
+        )
         return log.where(F.col("batch_id") < batch_id).select("page_id")
 
     def log_pages(self, pages: DataFrame, batch_id: int) -> None:
@@ -296,7 +285,3 @@ def run_alert_stream(spark: SparkSession, landing: str, root: str, max_files: in
     )
     query.awaitTermination()
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
-
-
-def run_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RUN_COLUMNS)

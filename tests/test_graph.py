@@ -42,9 +42,12 @@ def test_closure_levels_cycles(spark):
         got = {(r.ancestor, r.descendant): r.distance for r in closure.collect()}
         want = bfs_closure(edges)
         assert got == want
+        some = spark.createDataFrame([("J01",), ("J02",)], "node string")
+        from_some = {(r.ancestor, r.descendant): r.distance for r in graph.transitive_closure(df, some).collect()}
+        assert from_some == {k: v for k, v in want.items() if k[0] in ("J01", "J02")}
         nodes = {x for e in edges for x in e}
         on_cycle = {a for (a, d) in want if a == d}
-        cyc = {r.job_name: (r.group_id, r.group_size) for r in dependencies.dependency_cycles(closure).collect()}
+        cyc = {r.job_name: (r.group_id, r.group_size) for r in dependencies.dependency_cycles(df).collect()}
         assert set(cyc) == on_cycle
         for x in on_cycle:
             group = sorted(y for y in nodes if (x, y) in want and (y, x) in want)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from jobwatch.functions.columns import run_minutes
 from jobwatch.operators import graph
 from jobwatch.operators.partitioned import MonthPartitionedTable
 from jobwatch.operators.stats import global_rank
@@ -32,13 +33,44 @@ def test_pagerank_says_when_it_is_not_done(spark):
 def test_month_table_keeps_runs_without_a_start(spark, scratch):
     schema = "job_name string, start_time string, status string, created_at timestamp, updated_at timestamp"
     now = dt.datetime(2026, 1, 1)
-    table = MonthPartitionedTable(spark, scratch, spark.createDataFrame([], schema).schema, ["job_name"])
+    table = MonthPartitionedTable(spark, scratch, spark.createDataFrame([], schema).schema, ["job_name"], "long")
     table.create(spark.createDataFrame([("a", "", "old", now, now), ("b", "20260102030405", "old", now, now)], schema))
     batch = spark.createDataFrame([("c", "", "new", now, now, 1)], schema + ", seq long")
     table.upsert(batch, now, "1")
     assert sorted(r.job_name for r in table.rows().collect()) == ["a", "b", "c"]
 
 
+def test_month_table_after_late_pages_and_a_stopped_swap(spark, scratch):
+    schema = "job_name string, start_time string, status string"
+    now = dt.datetime(2026, 1, 1)
+    table = MonthPartitionedTable(spark, scratch, spark.createDataFrame([], schema).schema, ["job_name"], "long")
+    start = "20260102030405"
+    table.create(spark.createDataFrame([("a", start, "stored"), ("b", start, "stored")], schema))
+
+    def apply(status, seq, tag):
+        table.upsert(spark.createDataFrame([("a", start, status, seq)], schema + ", seq long"), now, tag)
+        return sorted((r.job_name, r.status) for r in table.rows().collect())
+
+    assert apply("second", 2, "1") == [("a", "second"), ("b", "stored")]
+    assert apply("late", 1, "2") == [("a", "second"), ("b", "stored")]
+    assert apply("third", 3, "3") == [("a", "third"), ("b", "stored")]
+    # As if the last swap had stopped with the old month gone.
+    empty = table.read().limit(0).drop("period")
+    empty.write.mode("overwrite").parquet(f"{table.path}/period=202601")
+    assert apply("third", 3, "3") == [("a", "third"), ("b", "stored")]
+
+
+def test_durations_in_a_zone_with_summer_time(spark):
+    rows = spark.createDataFrame([("20261101003000", "20261101023000"), ("20261101003000", "")], "s string, e string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        minutes = [r[0] for r in rows.select(run_minutes("s", "e")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert minutes == [120, None]
+
+
 def test_runs_of_rare_jobs_are_scored_without_a_flag(spark):
     row = ("o1", "20260101", "rare", "20260101000000", "20260101001000")
     runs = spark.createDataFrame([row], "order_id string, order_date string, job_name string, start_time string, end_time string")

@@ -3,8 +3,11 @@
 Two documents are alike when their sets of five-word shingles have a Jaccard
 similarity of 0.75 or more. The work is cut down in exact steps:
 
-1. A document needs partners for three quarters of its shingles. One pass over
-   the inverted lists of all shingles finds the few documents that have them.
+1. Sets are sorted by hash. Two alike ones share three quarters of either, so
+   their lower halves share at least a quarter of the smaller set's size, and
+   the smaller one has three quarters of the larger one's size or more. One pass
+   over the inverted lists of the lower halves finds the few documents with so
+   many partnered shingles.
 2. Of these, two alike ones share a shingle among the rarest quarter of each.
 3. Every document is first compared with one hub, the document that heads most
    of its lists. Groups of copies so become one component without comparing
@@ -132,7 +135,7 @@ def _measure(docs: DataFrame) -> DataFrame:
 
 
 def _postings(docs: DataFrame) -> DataFrame:
-    """A row ``(shingle, set_id, doc_id, n)`` for each shingle of each set; equal sets in one chunk of rows give it once."""
+    """A row ``(shingle, set_id, doc_id, n)`` for each shingle in the lower half of each set; equal sets in one chunk of rows give it once."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,14 +143,15 @@ def _postings(docs: DataFrame) -> DataFrame:
                 shingles, until = shingle_sets(data, offsets)
                 ids, rows = np.unique(set_ids(shingles, until), return_index=True)
                 sizes = np.diff(until)
-                for part in np.array_split(np.arange(len(rows)), len(shingles) // 100_000 + 1):
+                for part in np.array_split(np.arange(len(rows)), len(shingles) // 200_000 + 1):
                     n, at = sizes[rows[part]], rows[part]
+                    half = n - n // 2
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(shingles[spread(until[at], n)].view(np.int64)),
-                            pa.array(np.repeat(ids[part], n)),
-                            batch.column("doc_id").take(pa.array(np.repeat(first + at, n))),
-                            pa.array(np.repeat(n, n)),
+                            pa.array(shingles[spread(until[at], half)].view(np.int64)),
+                            pa.array(np.repeat(ids[part], half)),
+                            batch.column("doc_id").take(pa.array(np.repeat(first + at, half))),
+                            pa.array(np.repeat(n, half)),
                         ],
                         ["shingle", "set_id", "doc_id", "n"],
                     )
@@ -256,7 +260,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .filter("least < most")
         .groupBy("set_id", "doc_id", "n")
         .count()
-        .filter(F.col("count") * 100 >= F.col("n") * PERCENT)
+        .filter(F.col("count") * 10_000 >= F.col("n") * (PERCENT - 50) * PERCENT)
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id")),
         "partnered_sets",

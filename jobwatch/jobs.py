@@ -693,7 +693,14 @@ def blacklist_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unowned_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs no team owns, per month and folder, counted on runs: the list to assign."""
-    return analytics.unowned_failures(reports.failure_report(**_report_inputs(spark, data_dir, None)))
+    clock, window = _report_window(spark, data_dir)
+    return analytics.unowned_failures(
+        _unified(spark, data_dir, window),
+        _t(spark, data_dir, "job_inventory"),
+        _t(spark, data_dir, "job_temporary"),
+        reports.latest_folder_reservation(_t(spark, data_dir, "folder_inventory")),
+        clock.as_of,
+    )
 
 
 def hourly_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -300,16 +300,31 @@ def stale_blacklist_entries(blacklist: DataFrame, runs: DataFrame, as_of: dt.dat
     )
 
 
-def unowned_failures(report: DataFrame) -> DataFrame:
+def unowned_failures(
+    runs: DataFrame,
+    inventory: DataFrame,
+    temporary: DataFrame,
+    latest_folders: DataFrame,
+    as_of: dt.date,
+    months: int = REPORT_MONTHS,
+) -> DataFrame:
     """Failed runs that no team owns (no scrum team from any lookup), per month
-    and folder, counted on runs rather than report rows: the list to assign."""
+    and folder: the list to assign. Each run counts once, also when several
+    orders of a job start in the same second."""
+
+    def owned(lookup: DataFrame, *keys: str) -> DataFrame:
+        named = lookup.where(F.col("scrum_team").isNotNull())
+        return named.select(*[C.ci(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+
+    name, folder = C.ci("job_name"), C.ci("folder")
+    day = C.ci(C.start_day_text("start_time"))
     return (
-        report.where(F.col("scrum_team").isNull())
-        .groupBy("period", "folder")
-        .agg(
-            F.countDistinct("job_name", "order_date", "start_time").alias("failed_runs"),
-            F.countDistinct("job_name").alias("failed_jobs"),
-        )
+        filter_failed(filter_recent_months(runs, as_of, months))
+        .join(owned(inventory, "job_name"), name == F.col("_k0"), "left_anti")
+        .join(owned(temporary, "job_name", "execution_date"), (name == F.col("_k0")) & (day == F.col("_k1")), "left_anti")
+        .join(owned(latest_folders, "folder"), folder == F.col("_k0"), "left_anti")
+        .groupBy(C.start_period("start_time").alias("period"), "folder")
+        .agg(F.count("*").alias("failed_runs"), F.countDistinct("job_name").alias("failed_jobs"))
     )
 
 

@@ -48,3 +48,17 @@ def test_stale_blacklist_entries(spark):
     )
     got = sorted(tuple(r) for r in analytics.stale_blacklist_entries(blacklist, runs, dt.date(2026, 12, 31)).collect())
     assert got == [("J2", None, dt.date(2026, 11, 5)), ("j3", "x", None)]
+
+
+def test_unowned_failures_count_every_run_once(spark):
+    start = "20261205000000"
+    runs = spark.createDataFrame(
+        [run("J1", "o1", start, "NOTOK"), run("J1", "o2", start, "NOTOK"), run("J1", "o3", start), run("J2", "o4", start, "NOTOK"),
+         run("J3", "o5", start, "NOTOK"), run("J3", "o6", "20261206000000", "NOTOK"), run("J4", "o7", "20261105000000", "NOTOK")],
+        RUN_SCHEMA,
+    )
+    inventory = spark.createDataFrame([("j2", "T"), ("J1", None)], "job_name string, scrum_team string")
+    temporary = spark.createDataFrame([("J3", "20261205", "T")], "job_name string, execution_date string, scrum_team string")
+    folders = spark.createDataFrame([("G", "T"), ("F", None)], "folder string, scrum_team string")
+    got = sorted(tuple(r) for r in analytics.unowned_failures(runs, inventory, temporary, folders, dt.date(2026, 12, 31)).collect())
+    assert got == [("202611", "F", 1, 1), ("202612", "F", 3, 2)]

@@ -17,17 +17,24 @@ CHUNK_BYTES = (1 << 21) - 2
 
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
+_PRIME_BITS = np.uint64(31)
+_PRIME = np.uint64((1 << 31) - 1)
+_BASE = 1_103_515_245
 
 
 class RollingHash:
-    """64-bit polynomial hashes of any range of a buffer, from one prefix sum.
+    """64-bit hashes of any range of a buffer, from two prefix sums.
 
-    A symbol ``s`` at position ``i`` adds ``code[s] * M**i`` modulo 2**64; a
-    range's hash is its part of the sum, shifted back to position 0.
+    A symbol ``s`` at position ``i`` adds ``code[s] * M**i``; a range's hash is
+    its part of the sum, shifted back to position 0. One sum is taken modulo
+    2**64, where some regular texts collide whatever ``M`` is, and one modulo
+    a prime, which tells those apart.
     """
 
     _powers = np.ones(1, np.uint64)
     _inverses = np.ones(1, np.uint64)
+    _prime_powers = np.ones(1, np.uint64)
+    _prime_inverses = np.ones(1, np.uint64)
 
     def __init__(self, values: np.ndarray):
         """``values``: unsigned 64-bit codes, one for each position."""
@@ -36,11 +43,18 @@ class RollingHash:
             size = 1 << int(n + 1).bit_length()
             RollingHash._powers = _powers(_ODD, size)
             RollingHash._inverses = _powers(pow(_ODD, -1, 1 << 64), size)
+            RollingHash._prime_powers = _prime_powers(_BASE, size)
+            RollingHash._prime_inverses = _prime_powers(pow(_BASE, -1, int(_PRIME)), size)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values * RollingHash._powers[:n], out=self.sums[1:])
+        terms = (values & _PRIME) * RollingHash._prime_powers[:n]
+        self.prime_sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((terms & _PRIME) + (terms >> _PRIME_BITS), out=self.prime_sums[1:])
 
     def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * RollingHash._inverses[start])
+        whole = (self.sums[end] - self.sums[start]) * RollingHash._inverses[start]
+        rest = (self.prime_sums[end] - self.prime_sums[start]) % _PRIME * RollingHash._prime_inverses[start] % _PRIME
+        return mix(whole ^ mix(rest + np.uint64(1)))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -49,6 +63,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers modulo the prime; ``n`` is a power of two."""
+    out = np.ones(1, np.uint64)
+    while len(out) < n:
+        out = np.concatenate((out, out * np.uint64(pow(base, len(out), int(_PRIME))) % _PRIME))
+    return out
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads a hash over all 64 bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

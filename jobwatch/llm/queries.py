@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobwatch.llm import backoff, bpe, decontamination, jaccard, language, pages, quality, repeats, token_files, vectors
+from jobwatch.llm import backoff, bpe, decontamination, jaccard, language, packing, pages, phrases, quality, repeats, token_files, vectors
 from jobwatch.session import new_run_dir
 from jobwatch.sources.tables import read_table
 
@@ -65,3 +65,14 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document is predicted by the word pairs of all documents."""
     return backoff.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of each document lies in training sequences of 1,024 tokens."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), bpe.BytePairCodec(bpe.vocabulary_path()))
+    return packing.piece_checksums(pieces)

@@ -72,13 +72,18 @@ def packed_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike("^[0-9]{14}$"), F.try_to_timestamp(c, F.lit(PACKED_TS)))
 
 
-def _clock_seconds(c: Column | str) -> Column:
+def clock_seconds(c: Column | str) -> Column:
     """Seconds from 1970 to a packed time as the clock shows it, whatever the session's time zone."""
     c = _c(c)
     parts = [F.substring(c, at, 2).try_cast("long") * size for at, size in ((9, 3600), (11, 60), (13, 1))]
     return F.when(packed_timestamp(c).isNotNull(), F.unix_date(start_day(c)) * F.lit(86400).cast("long") + sum(parts[1:], parts[0]))
 
 
+def clock_time(seconds: Column | str) -> Column:
+    """The time without zone that lies so many seconds after the start of 1970."""
+    return F.timestamp_add("SECOND", _c(seconds), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def run_minutes(start: Column | str, end: Column | str, packed: bool = False) -> Column:
     """Run duration in minutes, rounded half up to two places, decimal(17,2).
 
@@ -87,7 +92,7 @@ def run_minutes(start: Column | str, end: Column | str, packed: bool = False) ->
     instead of the times, as a database does when it subtracts such values
     directly (10:59:30 to 11:00:30 then gives 68.33 instead of 1.00).
     """
-    s, e = _clock_seconds(start), _clock_seconds(end)
+    s, e = clock_seconds(start), clock_seconds(end)
     if packed:
         seconds = (_c(end).cast("decimal(20,0)") - _c(start).cast("decimal(20,0)"))
         seconds = F.when(s.isNotNull() & e.isNotNull(), seconds)

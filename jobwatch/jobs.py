@@ -10,6 +10,7 @@ back; the inputs are never overwritten, so a stopped run is simply repeated.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from jobwatch.functions import columns as C
 from jobwatch.operators import merges
 from jobwatch.operators import runs as ops
 from jobwatch.operators.partitioned import spread_by_month
-from jobwatch.plans import analytics, dependencies, models, monitoring, reports
+from jobwatch.plans import analytics, chains, dependencies, models, monitoring, replay, reports, risk, timelines
 from jobwatch.plans import catalog as catalog_sync
 from jobwatch.session import new_run_dir
 from jobwatch.sources import definitions, feeds
+from jobwatch.sources.published import PublishedTables
 from jobwatch.sources.tables import TableStore, read_table, table_path
 from jobwatch.streaming import feeds as streams
 
@@ -508,6 +510,29 @@ def refresh_run_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(reports.blacklist_candidates(report, days), "job_blacklist_candidates")
 
 
+def replay_monitoring_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily monitoring run once for each landed fetch day, each from the
+    tables that the day before published; returns the jobs proposed for the
+    blacklist day by day. Started again after a stop, it goes on at the first
+    unfinished day."""
+    pages = _t(spark, data_dir, "feed_pages")
+    landed = pages.agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at"), F.bit_xor(F.xxhash64("page_id", "fetched_at"))).first()
+    tables = PublishedTables(spark, streams.state_dir(spark, "replay_monitoring_days", data_dir, *map(str, landed)))
+    catalog = _t(spark, data_dir, "job_catalog")
+    lookups = replay.Lookups(
+        catalog=catalog,
+        config_names=reports.job_config_names(catalog, _t(spark, data_dir, "job_params")),
+        inventory=_t(spark, data_dir, "job_inventory"),
+        errors=_t(spark, data_dir, "job_error"),
+        latest_folders=reports.latest_folder_reservation(_t(spark, data_dir, "folder_inventory")),
+        temporary=_t(spark, data_dir, "job_temporary"),
+    )
+    if tables.current() is None:
+        stored = [_t(spark, data_dir, name) for name in ("run_history", "active_runs", "job_blacklist")]
+        replay.start_from(tables, *stored, landed[1] and landed[1].date())
+    return replay.run_days(tables, pages, lookups)
+
+
 # ---------------------------------------------------------------- table merges
 
 
@@ -575,6 +600,60 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
     blacklist_aging(spark, data_dir).createOrReplaceTempView("blacklist_aging")
 
 
+def jobs_waiting_on_blacklisted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that wait on blacklisted ones, for how long those have been listed,
+    and in which projects; asked in SQL of the two registered views."""
+    register_views(spark, data_dir)
+    return spark.sql(dependencies.WAITING_ON_BLACKLISTED)
+
+
+# ---------------------------------------------------------------- runs along the dependencies
+
+
+def batch_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain of runs that decided when each application's daily batch ended."""
+    return chains.batch_critical_path(_unified(spark, data_dir), _edges(spark, data_dir))
+
+
+def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed jobs with the upstream failures that began their chain, by order date."""
+    return chains.failure_root_causes(_unified(spark, data_dir), _edges(spark, data_dir))
+
+
+def rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed jobs and their dependents by order date, in the waves to run them again."""
+    return chains.rerun_plan(_unified(spark, data_dir), _edges(spark, data_dir))
+
+
+def premature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that started before a job they must wait for had succeeded."""
+    conditions = chains.day_conditions(_t(spark, data_dir, "job_catalog"), _t(spark, data_dir, "job_params"))
+    return chains.premature_runs(_unified(spark, data_dir), conditions)
+
+
+# ---------------------------------------------------------------- timelines
+
+
+def host_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most runs each host carried at one moment of each day, and how long it was busy."""
+    return timelines.host_concurrency_peaks(_unified(spark, data_dir))
+
+
+def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's series of failed runs up to the next success, with the time to recover."""
+    return timelines.failure_incidents(_unified(spark, data_dir))
+
+
+def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of this month on which a job that runs every week on that weekday did not run."""
+    return timelines.missed_scheduled_runs(_unified(spark, data_dir), run_clock(spark, data_dir).as_of)
+
+
+def blacklist_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and failures of blacklisted jobs before, during and after each listing."""
+    return timelines.blacklist_effect(_t(spark, data_dir, "run_archive"), _t(spark, data_dir, "blacklist_log"))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -648,20 +727,24 @@ def stream_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits a failure-risk model on runs before the month of the run day and
-    scores that month's finished runs; saves the model and the scores."""
+    """The risk of failure of every finished run of the run day's month and of
+    the same month a year before, each from a model of what came before that
+    month. Saves both models and the scores."""
     clock = run_clock(spark, data_dir)
     store = _store(spark, "failure_risk_model")
-    month_start = clock.as_of.replace(day=1)
-    prev_start = (month_start - dt.timedelta(days=1)).replace(day=1)
-    labelled = store.write(
-        models.labelled_runs(_unified(spark, data_dir), _t(spark, data_dir, "job_catalog")), "labelled_runs"
-    )
-    train_end = month_start.strftime("%Y%m%d")
-    risk = models.train_failure_risk(labelled, train_end, prev_start.strftime("%Y%m%d"))
-    models.save_failure_risk(spark, risk, labelled, train_end, store.path("model"))
-    scores = models.score_failure_risk(risk, labelled, month_start.strftime("%Y%m%d"), month_start.strftime("%Y%m"))
-    return store.write(scores, "failure_risk_scores")
+    labelled = risk.labelled_runs(_t(spark, data_dir, "run_archive"), _unified(spark, data_dir), _t(spark, data_dir, "job_catalog"))
+    features = store.write(risk.risk_features(store.write(labelled, "labelled_runs")), "risk_features")
+    scores = []
+    for year in (clock.as_of.year - 1, clock.as_of.year):
+        month = dt.date(year, clock.as_of.month, 1)
+        if features.where(F.col("start_time") < month.strftime("%Y%m%d")).isEmpty():
+            continue
+        model = risk.fit_risk(features, month)
+        model.save(store.path(f"model_{month:%Y%m}"))
+        scores.append(risk.score_risk(model, features, month))
+    if not scores:
+        raise ValueError("no finished runs before the months to score")
+    return store.write(functools.reduce(DataFrame.unionByName, scores), "failure_risk_scores")
 
 
 def runtime_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

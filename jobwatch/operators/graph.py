@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from jobwatch.session import ensure_checkpoint_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
+    """The rows from a reliable checkpoint, without the plan that made them."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -31,9 +32,9 @@ def transitive_closure(edges: DataFrame, starts: DataFrame | None = None) -> Dat
     more edges, with the fewest edges. Breadth-first: pairs found in round d
     have distance d, so the first discovery is the shortest. With ``starts`` (column ``node``)
     only paths from those nodes are followed."""
-    e = _cut(edges.select("src", "dst").distinct())
+    e = cut(edges.select("src", "dst").distinct())
     first = e if starts is None else e.join(starts.select(F.col("node").alias("src")), "src", "left_semi")
-    paths = _cut(first.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"), F.lit(1).alias("distance")))
+    paths = cut(first.select(F.col("src").alias("ancestor"), F.col("dst").alias("descendant"), F.lit(1).alias("distance")))
     frontier = paths
     for d in itertools.count(2):
         step = (
@@ -41,13 +42,13 @@ def transitive_closure(edges: DataFrame, starts: DataFrame | None = None) -> Dat
             .select("ancestor", F.col("dst").alias("descendant"))
             .distinct()
         )
-        new = _cut(step.join(paths, ["ancestor", "descendant"], "left_anti").withColumn("distance", F.lit(d)))
+        new = cut(step.join(paths, ["ancestor", "descendant"], "left_anti").withColumn("distance", F.lit(d)))
         if new.isEmpty():
             break
         # A union of checkpointed rounds stays a shallow plan; compact it now and then.
         paths = paths.unionByName(new)
         if d % 10 == 0:
-            paths = _cut(paths)
+            paths = cut(paths)
         frontier = new
     return paths
 
@@ -56,11 +57,11 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
     """Level of each node: 0 without incoming edges, else 1 + the greatest
     level of its sources once all of them have one. Nodes on a cycle or
     downstream of one keep a null level. Also the number of distinct sources."""
-    e = _cut(edges.select("src", "dst").distinct())
+    e = cut(edges.select("src", "dst").distinct())
     nodes = nodes_of(e)
     fathers = e.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n_fathers"))
-    base = _cut(nodes.join(fathers, "node", "left").withColumn("n_fathers", F.coalesce("n_fathers", F.lit(0))))
-    levels = _cut(base.where(F.col("n_fathers") == 0).select("node", F.lit(0).alias("level")))
+    base = cut(nodes.join(fathers, "node", "left").withColumn("n_fathers", F.coalesce("n_fathers", F.lit(0))))
+    levels = cut(base.where(F.col("n_fathers") == 0).select("node", F.lit(0).alias("level")))
     frontier = levels
     rounds = 0
     while True:
@@ -77,13 +78,13 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
             .where(F.col("_done") == F.col("n_fathers"))
             .select("node", (F.col("_max") + 1).alias("level"))
         )
-        ready = _cut(ready)
+        ready = cut(ready)
         if ready.isEmpty():
             break
         levels = levels.unionByName(ready)
         rounds += 1
         if rounds % 10 == 0:
-            levels = _cut(levels)
+            levels = cut(levels)
         frontier = ready
     return base.join(levels, "node", "left").select("node", F.col("level").cast("int"), "n_fathers")
 
@@ -91,12 +92,12 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
 def cyclic_core(edges: DataFrame) -> DataFrame:
     """The edges left when nodes that nothing leads to, or that lead nowhere, are
     dropped until there are none. Every cycle lies in them."""
-    core = _cut(edges.select("src", "dst").distinct())
+    core = cut(edges.select("src", "dst").distinct())
     before, left = None, core.count()
     while left != before:
         reached = core.select(F.col("dst").alias("src")).distinct()
         leading = core.select(F.col("src").alias("dst")).distinct()
-        core = _cut(core.join(reached, "src", "left_semi").join(leading, "dst", "left_semi").select("src", "dst"))
+        core = cut(core.join(reached, "src", "left_semi").join(leading, "dst", "left_semi").select("src", "dst"))
         before, left = left, core.count()
     return core
 
@@ -116,8 +117,8 @@ def strongly_connected_groups(closure: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components by minimum-label propagation; label = least name."""
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _cut(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    und = cut(und.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         offers = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("_offer")
@@ -125,7 +126,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = labels.join(offers, "node", "left").select(
             "node", F.least("label", F.coalesce("_offer", "label")).alias("label"), F.col("label").alias("_old")
         )
-        nxt = _cut(nxt)
+        nxt = cut(nxt)
         changed = nxt.where(F.col("label") != F.col("_old")).count()
         labels = nxt.drop("_old")
         if changed == 0:
@@ -142,12 +143,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     all_nodes = nodes_of(edges)
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("_out"))
-    nodes = _cut(all_nodes.join(outdeg, "node", "left").withColumn("_out", F.coalesce("_out", F.lit(0))))
+    nodes = cut(all_nodes.join(outdeg, "node", "left").withColumn("_out", F.coalesce("_out", F.lit(0))))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    e = _cut(e)
-    ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
+    e = cut(e)
+    ranks = cut(nodes.withColumn("score", F.lit(1.0 / n)))
     dangling = ranks.where(F.col("_out") == 0).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         contrib = (
@@ -168,7 +169,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
             F.col("score").alias("_old"),
         )
         # Each round starts from a checkpointed leaf, so plans stay one round deep.
-        nxt = _cut(nxt)
+        nxt = cut(nxt)
         delta, dangling = nxt.agg(
             F.sum(F.abs(F.col("score") - F.col("_old"))),
             F.coalesce(F.sum(F.when(F.col("_out") == 0, F.col("score"))), F.lit(0.0)),
@@ -177,3 +178,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         if delta < tol:
             return ranks.select("node", "score")
     raise RuntimeError(f"PageRank still changes by {delta} after {max_rounds} rounds")
+
+
+def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The start nodes and all that paths from them lead to, as ``node``. Pairs are never built."""
+    e = cut(edges.select("src", "dst").distinct())
+    found = frontier = cut(starts.select("node").distinct())
+    for d in itertools.count(1):
+        step = e.join(frontier.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node")).distinct()
+        frontier = cut(step.join(found, "node", "left_anti"))
+        if frontier.isEmpty():
+            return found
+        found = found.unionByName(frontier)
+        if d % 10 == 0:
+            found = cut(found)

@@ -8,161 +8,16 @@ except model coefficients and evaluation metrics.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.functions import columns as C
 from jobwatch.operators import stats
-from jobwatch.operators.runs import ORDER_KEY, RUN_KEY
-
-CATEGORICAL = ["folder", "application", "sub_application", "node_id", "host", "run_as"]
-NUMERIC = ["job_rate", "job_log_n", "folder_rate", "hour", "weekday", "attempt", "order_lag_days", "month_day"]
-PRIOR_WEIGHT = 20.0  # pseudo-runs pulling a sparse job's failure rate toward the overall rate
-
-
-def labelled_runs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Runs with a final outcome and the features known when they start."""
-    attempt = Window.partitionBy(*ORDER_KEY).orderBy("start_time")
-    nodes = catalog.select(F.col("job_id").alias("_jid"), "node_id")
-    ts = C.packed_timestamp("start_time")
-    label = (
-        F.when(F.coalesce(C.is_failed("execution_status"), F.lit(False)), F.lit(1.0))
-        .when(F.coalesce(C.is_succeeded("execution_status"), F.lit(False)), F.lit(0.0))
-    )
-    with_attempt = runs.withColumn("attempt", F.row_number().over(attempt).cast("double"))
-    return (
-        with_attempt.join(nodes, with_attempt["job_id"] == F.col("_jid"), "left")
-        .withColumns(
-            {
-                "label": label,
-                "hour": F.hour(ts).cast("double"),
-                "weekday": F.dayofweek(ts).cast("double"),
-                "month_day": F.dayofmonth(ts).cast("double"),
-                "order_lag_days": F.coalesce(
-                    F.datediff(C.start_day("start_time"), F.try_to_date("order_date", "yyyyMMdd")), F.lit(0)
-                ).cast("double"),
-            }
-        )
-        .where(F.col("label").isNotNull())
-        .select(*RUN_KEY, *[c for c in CATEGORICAL], "attempt", "hour", "weekday", "month_day", "order_lag_days", "label")
-        .fillna({"hour": -1.0, "weekday": -1.0, "month_day": -1.0})
-    )
-
-
-def _rates(train: DataFrame, key: str, prior: float, name: str) -> DataFrame:
-    """Smoothed failure rate and log count per key from the training rows."""
-    return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(PRIOR_WEIGHT * prior)) / (F.count("*") + F.lit(PRIOR_WEIGHT))).alias(name),
-        F.log1p(F.count("*").cast("double")).alias(f"{name}_log_n"),
-    )
-
-
-def with_history_features(rows: DataFrame, train: DataFrame, prior: float) -> DataFrame:
-    """Adds failure rates learned from ``train``; unseen keys get the overall rate."""
-    jobs = _rates(train, "job_name", prior, "job_rate").withColumnRenamed("job_rate_log_n", "job_log_n")
-    folders = _rates(train, "folder", prior, "folder_rate").drop("folder_rate_log_n")
-    return (
-        rows.join(jobs, "job_name", "left")
-        .join(folders, "folder", "left")
-        .fillna({"job_rate": prior, "folder_rate": prior, "job_log_n": 0.0})
-    )
-
-
-def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL])
-    vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
-
-
-def _auc(df: DataFrame, score: str) -> float:
-    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC").evaluate(df)
-
-
-def with_baseline_rate(rows: DataFrame, train: DataFrame, prior: float) -> DataFrame:
-    """The job's plain training failure rate, or the overall rate for unseen jobs."""
-    rates = train.groupBy("job_name").agg(F.avg("label").alias("baseline_rate"))
-    return rows.join(rates, "job_name", "left").fillna({"baseline_rate": prior})
-
-
-@dataclass
-class RiskModel:
-    model: PipelineModel | None  # None when the job rates are served
-    prior: float
-    holdout_auc_model: float
-    holdout_auc_baseline: float
-
-
-MISSING_CATEGORY = "(none)"
-
-
-def _fill_categorical(df: DataFrame) -> DataFrame:
-    """Null and empty category values become one explicit category."""
-    return df.withColumns(
-        {c: F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(MISSING_CATEGORY)).otherwise(F.col(c)) for c in CATEGORICAL}
-    )
-
-
-def train_failure_risk(labelled: DataFrame, train_end: str, holdout_start: str, use_pipeline: bool = False) -> RiskModel:
-    """Fits on runs before ``train_end``.
-
-    ``use_pipeline`` chooses what is served: the fitted pipeline, or each
-    job's failure rate. The month before ``train_end`` is held out first to
-    report how well both do; the report doesn't change the choice."""
-    train = labelled.where(F.col("start_time") < train_end).cache()
-    early = train.where(F.col("start_time") < holdout_start)
-    hold = train.where(F.col("start_time") >= holdout_start)
-    early_prior = early.agg(F.avg("label")).first()[0] or 0.0
-    fit_rows = _fill_categorical(with_history_features(early, early, early_prior))
-    hold_rows = _fill_categorical(with_history_features(hold, early, early_prior))
-    candidate = _pipeline().fit(fit_rows)
-    scored = candidate.transform(hold_rows).withColumn("_p", vector_to_array("probability")[1])
-    auc_model = _auc(scored, "_p")
-    auc_base = _auc(with_baseline_rate(hold, early, early_prior), "baseline_rate")
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    final = None
-    if use_pipeline:
-        final = _pipeline().fit(_fill_categorical(with_history_features(train, train, prior)))
-    train.unpersist()
-    return RiskModel(final, prior, auc_model, auc_base)
-
-
-def save_failure_risk(spark, risk: RiskModel, labelled: DataFrame, train_end: str, path: str) -> None:
-    """Saves the fitted pipeline, or the baseline rate table when the baseline
-    was kept, with the hold-out comparison that decided between them."""
-    if risk.model is not None:
-        risk.model.write().overwrite().save(f"{path}/pipeline")
-    else:
-        train = labelled.where(F.col("start_time") < train_end)
-        rates = train.groupBy("job_name").agg(F.avg("label").alias("baseline_rate"))
-        rates.write.mode("overwrite").parquet(f"{path}/baseline_rates")
-    spark.createDataFrame(
-        [(risk.model is not None, float(risk.prior), float(risk.holdout_auc_model), float(risk.holdout_auc_baseline))],
-        "uses_pipeline boolean, overall_rate double, holdout_auc_model double, holdout_auc_baseline double",
-    ).write.mode("overwrite").parquet(f"{path}/summary")
-
-
-def score_failure_risk(risk: RiskModel, labelled: DataFrame, train_end: str, month: str) -> DataFrame:
-    train = labelled.where(F.col("start_time") < train_end)
-    target = _fill_categorical(
-        with_history_features(labelled.where(F.col("start_time").startswith(month)), train, risk.prior)
-    )
-    if risk.model is None:
-        p = F.col("baseline_rate")
-        scored = with_baseline_rate(target, train, risk.prior)
-    else:
-        scored = risk.model.transform(target)
-        p = vector_to_array("probability")[1]
-    return scored.select(*RUN_KEY, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).cast("double").alias("p_fail"))
-
+from jobwatch.operators.runs import RUN_KEY
 
 def runtime_profiles(durations: DataFrame, min_runs: int = 5) -> DataFrame:
     """Per job, time band (6-hour block) and day type: quartiles of duration.

@@ -696,27 +696,40 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_alert_stream(spark, _landing(data_dir), root)
 
 
-def stream_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure report kept current as pages land: both run tables are
-    updated per micro-batch and the report is rebuilt from them."""
+def stream_stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per run that is still executing far longer than its job usually takes."""
+    root = streams.state_dir(spark, "stream_stuck_runs", _landing(data_dir), data_dir)
+    medians = analytics.job_medians(analytics.run_durations(_unified(spark, data_dir)))
+    return streams.run_stuck_stream(spark, _landing(data_dir), root, medians)
+
+
+def stream_failure_report(spark: SparkSession, data_dir: str, landing: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The failure report kept current as pages land. Run history is kept by
+    month, and each micro-batch rewrites the months it touches; the report is
+    rebuilt from its own months."""
     clock = run_clock(spark, data_dir)
     catalog = _t(spark, data_dir, "job_catalog")
-    apply_history = streams.history_pages_applier(catalog, clock.now)
-    apply_active = streams.active_pages_applier(catalog, clock.now)
-
-    def apply(pages, current):
-        return {**apply_history(pages, current), **apply_active(pages, current)}
+    landing = landing or _landing(data_dir)
+    root = streams.state_dir(spark, "stream_failure_report", landing, data_dir)
+    history = streams.history_table(spark, f"{root}/history", _t(spark, data_dir, "run_history"))
+    months = C.recent_periods(clock.as_of, reports.REPORT_MONTHS)
 
     def derive(written):
-        unified = ops.unify_runs(written["run_history"], written["active_runs"])
+        recent = history.read(months).select(*ops.RUN_COLUMNS)
+        unified = ops.unify_runs(recent, written["active_runs"].where(C.in_periods("start_time", months)))
         return {"job_execution_report": reports.failure_report(**_report_inputs(spark, data_dir, None, runs=unified))}
 
-    root = streams.state_dir(spark, "stream_failure_report", _landing(data_dir), data_dir)
-    base = {
-        "run_history": _t(spark, data_dir, "run_history").select(*ops.RUN_COLUMNS),
-        "active_runs": _t(spark, data_dir, "active_runs").select(*ops.RUN_COLUMNS),
-    }
-    tables = streams.run_table_stream(spark, _landing(data_dir), root, base, apply, derive=derive)
+    base = {"active_runs": _t(spark, data_dir, "active_runs").select(*ops.RUN_COLUMNS)}
+    tables = streams.run_table_stream(
+        spark,
+        landing,
+        root,
+        base,
+        streams.active_pages_applier(catalog, clock.now),
+        max_files,
+        derive,
+        first=lambda parsed, batch_id: streams.apply_history_pages(history, parsed, catalog, clock.now, batch_id),
+    )
     try:
         return tables.latest("job_execution_report")
     except LookupError:

@@ -52,8 +52,11 @@ def unify_runs(history: DataFrame, active: DataFrame) -> DataFrame:
     # Only history attempts starting at or after the earliest active start can
     # match one; the bound is a scalar subquery, so the full history is read
     # for the union but only its recent keys are shuffled for the anti join.
-    earliest = a.select(F.min(C.ci("start_time"))).scalar()
-    hk = h.select(*[C.ci(c).alias(f"_k_{c}") for c in RUN_KEY]).where(F.col("_k_start_time") >= earliest)
+    # Runs that wait to start have a blank start time, which bounds nothing.
+    blank = F.trim(F.col("start_time")) == ""
+    earliest = a.where(~blank).select(F.min(C.ci("start_time"))).scalar()
+    recent = h.where(blank | (C.ci("start_time") >= earliest))
+    hk = recent.select(*[C.ci(c).alias(f"_k_{c}") for c in RUN_KEY])
     ak = ci_key_columns(a, RUN_KEY)
     fresh = ak.join(hk, [f"_k_{c}" for c in RUN_KEY], "left_anti").select(*RUN_COLUMNS)
     return h.unionByName(fresh)

@@ -122,21 +122,25 @@ def daily_run_volume(runs: DataFrame) -> DataFrame:
     )
 
 
+def job_medians(durations: DataFrame, min_runs: int = 5) -> DataFrame:
+    """The median duration of each job with at least ``min_runs`` known durations, as ``job_median``."""
+    medians = stats.exact_percentiles(durations, ["job_name"], "execution_time", {"job_median": 50})
+    return medians.where(F.col("n") >= min_runs).select("job_name", "job_median")
+
+
+def run_durations(runs: DataFrame) -> DataFrame:
+    """The runs with a known duration, as ``execution_time`` in minutes."""
+    return runs.select(*RUN_KEY, C.run_minutes("start_time", "end_time").alias("execution_time")).where(F.col("execution_time").isNotNull())
+
+
 def long_running_runs(runs: DataFrame, factor: int = 3, min_runs: int = 5, floor_minutes: str = "1.00") -> DataFrame:
     """Runs longer than ``factor`` times their job's median duration and than a floor.
 
     The per-job medians form a table with one row per job, bounded by the
     catalog size, that joins back to the runs.
     """
-    d = runs.select(*RUN_KEY, C.run_minutes("start_time", "end_time").alias("execution_time")).where(
-        F.col("execution_time").isNotNull()
-    )
-    medians = (
-        stats.exact_percentiles(d, ["job_name"], "execution_time", {"job_median": 50})
-        .where(F.col("n") >= min_runs)
-        .select("job_name", "job_median")
-    )
-    return d.join(medians, "job_name").where(
+    d = run_durations(runs)
+    return d.join(job_medians(d, min_runs), "job_name").where(
         (F.col("execution_time") > F.col("job_median") * factor)
         & (F.col("execution_time") > F.lit(floor_minutes).cast("decimal(17,2)"))
     ).select(*RUN_KEY, "execution_time", "job_median")

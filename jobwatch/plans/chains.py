@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from jobwatch.functions import columns as C
 from jobwatch.operators import graph
 
-JOB_DAY = F.struct("order_date", "job_name")
+
+def _job_day() -> Column:
+    return F.struct("order_date", "job_name")
 
 
 def _failed() -> Column:
@@ -111,7 +113,7 @@ def failure_root_causes(runs: DataFrame, edges: DataFrame) -> DataFrame:
     """
     failed = graph.cut(runs.where(_failed()).select("order_date", "job_name").where("order_date is not null and job_name is not null").distinct())
     links = graph.cut(_links(failed, edges))
-    nodes = failed.select(JOB_DAY.alias("node"))
+    nodes = failed.select(_job_day().alias("node"))
     roots = graph.cut(nodes.join(links.select(F.col("dst").alias("node")), "node", "left_anti"))
     chains = graph.transitive_closure(links, roots).unionByName(roots.select(F.col("node").alias("ancestor"), F.col("node").alias("descendant"), F.lit(0).alias("distance")))
     return nodes.join(chains.withColumnRenamed("descendant", "node"), "node", "left").select(
@@ -133,12 +135,12 @@ def rerun_plan(runs: DataFrame, edges: DataFrame) -> DataFrame:
     last = F.max(F.struct("start_time", _failed().alias("failed"))).alias("last")
     days = graph.cut(finished.groupBy("order_date", "job_name").agg(last).select("order_date", "job_name", F.col("last.failed").alias("is_failed")))
     links = graph.cut(_links(days, edges))
-    planned = graph.cut(graph.reachable(links, days.where("is_failed").select(JOB_DAY.alias("node"))))
+    planned = graph.cut(graph.reachable(links, days.where("is_failed").select(_job_day().alias("node"))))
     inner = links.join(planned.withColumnRenamed("node", "src"), "src", "left_semi")
     waits = inner.groupBy(F.col("dst").alias("node")).agg(F.array_sort(F.collect_set("src.job_name")).alias("waits_for"))
     levels = graph.longest_path_levels(inner).select("node", "level", F.lit(True).alias("linked"))
     return (
-        planned.join(days.select(JOB_DAY.alias("node"), "is_failed"), "node")
+        planned.join(days.select(_job_day().alias("node"), "is_failed"), "node")
         .join(waits, "node", "left")
         .join(levels, "node", "left")
         .select(

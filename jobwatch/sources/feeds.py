@@ -21,32 +21,30 @@ ACTIVE_CELLS = [
     "order_id", "job_name", "folder", "application", "sub_application", "order_date",
     "start_time", "end_time", "host", "run_as", "execution_status",
 ]
-HISTORY_CELLS = [
-    "Number", "job_name", "folder", "application", "sub_application", "run_as", "order_id",
-    "order_date", "start_time", "end_time", "RunTime", "RunCounter", "execution_status", "host", "CPUTime",
-]
-BLACKLIST_CELLS = ["row_no", "job_name", "folder", "register_date", "comment"]
-FEED_WIDTH = {"active": len(ACTIVE_CELLS), "history": len(HISTORY_CELLS), "blacklist": len(BLACKLIST_CELLS)}
+HISTORY_WIDTH = 15
+HISTORY_PLACES = {
+    "job_name": 1, "folder": 2, "application": 3, "sub_application": 4, "run_as": 5, "order_id": 6,
+    "order_date": 7, "start_time": 8, "end_time": 9, "execution_status": 12, "host": 13,
+}
+"""Where a history row holds the cells that are read, counted from 0."""
 
-# History cells kept by the reader, in output order.
-HISTORY_KEPT = [
-    "job_name", "folder", "application", "sub_application", "run_as", "order_id",
-    "order_date", "start_time", "end_time", "execution_status", "host",
-]
+BLACKLIST_CELLS = ["row_no", "job_name", "folder", "register_date", "comment"]
+FEED_WIDTH = {"active": len(ACTIVE_CELLS), "history": HISTORY_WIDTH, "blacklist": len(BLACKLIST_CELLS)}
 
 REJECT_NO_TABLE = "no_table"
 REJECT_TOO_MANY_CELLS = "too_many_cells"
 
 
-
 def spread_documents(docs: DataFrame) -> DataFrame:
     """Spreads documents over all task slots before a per-document parse.
 
     Landed documents often sit in a few large files, which would otherwise
     give one parsing task per file; parsing costs far more than moving the
-    bytes once.
+    bytes once. The scan's tasks follow the bytes of the files, so with more
+    data each parsing task still gets about a quarter of one's share.
     """
-    return docs.repartition(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(tasks if docs.isStreaming else max(tasks, 4 * docs.rdd.getNumPartitions()))
 
 
 def parse_pages(pages: DataFrame, feed: str | None = None) -> DataFrame:
@@ -95,8 +93,8 @@ def read_active_feed(rows: DataFrame) -> DataFrame:
 def read_history_feed(rows: DataFrame, application: str | None = None, start=None, end=None) -> DataFrame:
     """History-feed rows; optionally for applications containing ``application``
     and start days (first 10 characters, yyyy-MM-dd) from ``start`` to ``end``."""
-    df = _listing(rows, "history").select("page_id", "fetched_at", "row_pos", *_cells(HISTORY_CELLS))
-    df = df.select("page_id", "fetched_at", "row_pos", *HISTORY_KEPT)
+    cells = [F.get("cells", F.lit(place)).alias(name) for name, place in HISTORY_PLACES.items()]
+    df = _listing(rows, "history").select("page_id", "fetched_at", "row_pos", *cells)
     if application:
         df = df.where(F.col("application").contains(application))
     if start is not None or end is not None:

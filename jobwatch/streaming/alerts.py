@@ -14,11 +14,15 @@ from pyspark import cloudpickle
 
 ALERT_SCHEMA = "job_name string, order_id string, order_date string, start_time string, first_seen timestamp_ntz, feed string"
 ALERT_STATE_SCHEMA = "emitted boolean"
+STUCK_SCHEMA = (
+    "job_name string, order_id string, order_date string, start_time string, "
+    "first_seen timestamp_ntz, running_minutes decimal(17,2), job_median decimal(17,2)"
+)
 
 
-def first_failure(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emits the earliest failed listing of a run once; later listings of an
-    alerted run emit nothing, across batches and restarts."""
+def _first_listing(rows: Iterator[pd.DataFrame], state, columns: dict[str, str]) -> Iterator[pd.DataFrame]:
+    """Emits the earliest listing of a run once, with its columns renamed; later
+    listings emit nothing, across batches and restarts."""
     if state.exists:
         return
     pdf = pd.concat(list(rows), ignore_index=True)
@@ -26,16 +30,18 @@ def first_failure(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
         return
     first = pdf.sort_values(["fetched_at", "page_id", "row_pos"], kind="mergesort").iloc[0]
     state.update((True,))
-    yield pd.DataFrame(
-        {
-            "job_name": [first["job_name"]],
-            "order_id": [first["order_id"]],
-            "order_date": [first["order_date"]],
-            "start_time": [first["start_time"]],
-            "first_seen": [first["fetched_at"]],
-            "feed": [first["feed"]],
-        }
-    )
+    run = ["job_name", "order_id", "order_date", "start_time"]
+    yield pd.DataFrame({**{c: [first[c]] for c in run}, **{new: [first[old]] for old, new in columns.items()}})
+
+
+def first_failure(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """One alert for a run, from the first page that lists it as failed."""
+    yield from _first_listing(rows, state, {"fetched_at": "first_seen", "feed": "feed"})
+
+
+def first_stuck(key, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """One alert for a run, from the first page that lists it as stuck."""
+    yield from _first_listing(rows, state, {"fetched_at": "first_seen", "running_minutes": "running_minutes", "job_median": "job_median"})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

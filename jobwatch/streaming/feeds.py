@@ -29,11 +29,11 @@ from jobwatch.operators.runs import RUN_COLUMNS
 from jobwatch.session import shared_dir
 from jobwatch.sources import feeds
 from jobwatch.sources.tables import is_written
-from jobwatch.streaming.alerts import ALERT_SCHEMA, ALERT_STATE_SCHEMA, first_failure
+from jobwatch.streaming.alerts import ALERT_SCHEMA, ALERT_STATE_SCHEMA, STUCK_SCHEMA, first_failure, first_stuck
 
 PAGE_SCHEMA = "page_id bigint, feed string, url string, fetched_at timestamp_ntz, html string"
 PAGE_ORDER = ["fetched_at", "page_id"]
-STATE_VERSION = 1
+STATE_VERSION = 2
 """Raise it when streams can't go on from the state and tables that earlier code wrote."""
 
 
@@ -129,13 +129,16 @@ def run_table_stream(
     apply_batch: Callable[[DataFrame, dict[str, DataFrame]], dict[str, DataFrame]],
     max_files: int | None = None,
     derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
+    first: Callable[[DataFrame, int], None] | None = None,
 ) -> VersionedTables:
     """Runs a page stream to the end of the available files, applying
     ``apply_batch(parsed_pages, current_tables) -> next_tables`` per
     micro-batch, where ``parsed_pages`` is the micro-batch's pages parsed by
     ``jobwatch.sources.feeds.parse_pages``.
     ``derive(written_tables) -> tables`` adds tables computed from the
-    micro-batch's written tables, such as a report kept current."""
+    micro-batch's written tables, such as a report kept current.
+    ``first(parsed_pages, batch_id)`` runs before both and may keep tables of
+    its own; it must allow for being called again for the same micro-batch."""
     schemas = {k: v.schema for k, v in base.items()}
     if derive is not None:
         schemas.update({k: v.schema for k, v in derive(base).items()})
@@ -149,6 +152,8 @@ def run_table_stream(
         staged = feeds.parse_pages(fresh)
         tables.write("_parsed_pages", staged, batch_id)
         parsed = spark.read.schema(staged.schema).parquet(f"{root}/_parsed_pages/v={batch_id}")
+        if first is not None:
+            first(parsed, batch_id)
         nxt = apply_batch(parsed, current)
         for name, df in nxt.items():
             tables.write(name, df, batch_id)
@@ -170,6 +175,25 @@ def run_table_stream(
     return tables
 
 
+def history_table(spark: SparkSession, root: str, base: DataFrame):
+    """The month-partitioned run history under ``root``, made from ``base`` at first."""
+    from jobwatch.operators.partitioned import MonthPartitionedTable
+    from jobwatch.operators.runs import RUN_KEY
+
+    table = MonthPartitionedTable(spark, root, base.select(*RUN_COLUMNS).schema, RUN_KEY)
+    if not table.exists():
+        table.create(base)
+    return table
+
+
+def apply_history_pages(table, parsed: DataFrame, catalog: DataFrame, now: dt.datetime, batch_id: int) -> None:
+    """Brings the history pages of a micro-batch into the months they touch."""
+    from jobwatch.plans import monitoring
+
+    listing = feeds.read_history_feed(feeds.extract_feed_tables(parsed.where(F.col("feed") == "history")))
+    table.upsert(monitoring.history_runs_batch(listing, catalog, now), now, f"b{batch_id}")
+
+
 def run_history_stream(
     spark: SparkSession,
     landing: str,
@@ -187,13 +211,7 @@ def run_history_stream(
     landed twice is applied once, and a replayed micro-batch re-applies an
     idempotent upsert.
     """
-    from jobwatch.operators.partitioned import MonthPartitionedTable
-    from jobwatch.operators.runs import RUN_KEY
-    from jobwatch.plans import monitoring
-
-    table = MonthPartitionedTable(spark, root, base.select(*RUN_COLUMNS).schema, RUN_KEY)
-    if not table.exists():
-        table.create(base)
+    table = history_table(spark, root, base)
     log = VersionedTables(spark, root, {}, {})
 
     def each_batch(pages: DataFrame, batch_id: int) -> None:
@@ -202,8 +220,7 @@ def run_history_stream(
         staged.write.mode("overwrite").parquet(f"{root}/_parsed_pages/v={batch_id}")
         parsed = spark.read.schema(staged.schema).parquet(f"{root}/_parsed_pages/v={batch_id}")
         feeds.feed_page_rejects(parsed).write.mode("overwrite").parquet(f"{root}/history_page_rejects/v={batch_id}")
-        listing = feeds.read_history_feed(feeds.extract_feed_tables(parsed))
-        table.upsert(monitoring.history_runs_batch(listing, catalog, now), now, f"b{batch_id}")
+        apply_history_pages(table, parsed, catalog, now, batch_id)
         log.log_pages(fresh, batch_id)
         log.commit(batch_id)
 
@@ -246,8 +263,8 @@ def active_pages_applier(catalog: DataFrame, now: dt.datetime):
     return apply
 
 
-def failed_listings(pages: DataFrame) -> DataFrame:
-    """Failed run listings of both feeds with their page order."""
+def listed_runs(pages: DataFrame) -> DataFrame:
+    """Run listings of both feeds with their page order."""
     rows = feeds.extract_feed_tables(feeds.parse_pages(pages))
     cols = ["job_name", "order_id", "order_date", "start_time", "execution_status", "fetched_at", "page_id", "row_pos"]
     active = feeds.read_active_feed(rows).withColumn("feed", F.lit("active")).select(*cols, "feed")
@@ -257,23 +274,39 @@ def failed_listings(pages: DataFrame) -> DataFrame:
         .withColumn("feed", F.lit("history"))
         .select(*cols, "feed")
     )
-    listed = active.unionByName(history)
-    return listed.where(F.col("job_name").isNotNull() & F.coalesce(C.is_failed("execution_status"), F.lit(False)))
+    return active.unionByName(history).where(F.col("job_name").isNotNull())
 
 
-def run_alert_stream(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
-    """One alert per failed run, from the first page that lists it as failed.
+def failed_listings(pages: DataFrame) -> DataFrame:
+    """Listings of failed runs."""
+    return listed_runs(pages).where(F.coalesce(C.is_failed("execution_status"), F.lit(False)))
+
+
+STUCK_FACTOR = 3
+LEAST_STUCK_MINUTES = 1
+
+
+def stuck_listings(pages: DataFrame, medians: DataFrame) -> DataFrame:
+    """Listings of runs that were still executing after more than a minute and
+    three times their job's median duration. Jobs without a median have none."""
+    running = F.timestamp_diff("MICROSECOND", C.clock_time(C.clock_seconds("start_time")), F.col("fetched_at")).cast("decimal(20,0)")
+    listed = listed_runs(pages).withColumn("job_name", F.btrim("job_name", F.lit(" \t\r\n")))
+    executing = listed.where(F.lower("execution_status") == "executing").withColumn("running", running).join(medians, "job_name")
+    minute = F.lit(60_000_000).cast("decimal(10,0)")
+    return executing.where(
+        (F.col("running") > minute * LEAST_STUCK_MINUTES) & (F.col("running") > F.col("job_median") * minute * STUCK_FACTOR)
+    ).withColumn("running_minutes", F.round(F.col("running") / minute, 2).cast("decimal(17,2)"))
+
+
+def _alert_stream(listings: DataFrame, root: str, first: Callable, schema: str) -> DataFrame:
+    """Writes what ``first`` emits for each run and returns all alerts so far.
 
     Emitted keys live in the stream's state store and alerts go to a file
     sink, both under the checkpoint, so a restart neither repeats nor loses
     an alert.
     """
-    alerts = (
-        failed_listings(page_stream(spark, landing, max_files))
-        .groupBy("job_name", "order_id", "order_date", "start_time")
-        .applyInPandasWithState(
-            first_failure, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+    alerts = listings.groupBy("job_name", "order_id", "order_date", "start_time").applyInPandasWithState(
+        first, schema, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     query = (
         alerts.writeStream.format("parquet")
@@ -284,4 +317,18 @@ def run_alert_stream(spark: SparkSession, landing: str, root: str, max_files: in
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
+    return listings.sparkSession.read.schema(schema).parquet(f"{root}/alerts")
+
+
+def run_alert_stream(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
+    """One alert per failed run, from the first page that lists it as failed."""
+    return _alert_stream(failed_listings(page_stream(spark, landing, max_files)), root, first_failure, ALERT_SCHEMA)
+
+
+def run_stuck_stream(spark: SparkSession, landing: str, root: str, medians: DataFrame, max_files: int | None = None) -> DataFrame:
+    """One alert per stuck run. The medians are computed once and kept with the stream."""
+    path = f"{root}/medians"
+    if not is_written(spark, path):
+        medians.write.parquet(path)
+    known = spark.read.schema(medians.schema).parquet(path)
+    return _alert_stream(stuck_listings(page_stream(spark, landing, max_files), known), root, first_stuck, STUCK_SCHEMA)

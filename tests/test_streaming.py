@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 
 from jobwatch import jobs
 from jobwatch.clock import run_clock
-from jobwatch.operators.runs import RUN_COLUMNS
-from jobwatch.plans import monitoring
+from jobwatch.operators.runs import RUN_COLUMNS, unify_runs
+from jobwatch.plans import analytics, monitoring, reports
 from jobwatch.sources import feeds
 from jobwatch.sources.tables import table_path
 from jobwatch.streaming import feeds as streams
@@ -117,31 +119,40 @@ def test_alert_stream_once_per_run(spark, sf001, scratch):
 
 
 def test_report_stream_equals_report_over_final_tables(spark, sf001, scratch):
-    from jobwatch.operators.runs import unify_runs
-    from jobwatch.plans import reports
-
+    """One history page lands after all later ones; it must not bring old rows back."""
     clock = run_clock(spark, sf001)
-    table, groups = page_groups(sf001, None, 12)
-    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
-    land(table, landing, groups)
-    catalog = jobs._t(spark, sf001, "job_catalog")
-    apply_history = streams.history_pages_applier(catalog, clock.now)
-    apply_active = streams.active_pages_applier(catalog, clock.now)
-
-    def apply(pages, current):
-        return {**apply_history(pages, current), **apply_active(pages, current)}
-
-    def derive(written):
-        runs = unify_runs(written["run_history"], written["active_runs"])
-        return {"report": reports.failure_report(**jobs._report_inputs(spark, sf001, None, runs=runs))}
-
-    base = {
-        "run_history": jobs._t(spark, sf001, "run_history").select(*RUN_COLUMNS),
-        "active_runs": jobs._t(spark, sf001, "active_runs").select(*RUN_COLUMNS),
-    }
-    streamed = streams.run_table_stream(spark, landing, root, base, apply, max_files=2, derive=derive).latest("report")
+    table, groups = page_groups(sf001, None, 20)
+    feed_of = dict(zip(table["page_id"].to_pylist(), table["feed"].to_pylist(), strict=True))
+    late = next(p for p in groups[0] if feed_of[p] == "history")
+    landing = os.path.join(scratch, "landing")
+    land(table, landing, [[p for p in groups[0] if p != late], *groups[1:], [late]])
+    streamed = jobs.stream_failure_report(spark, sf001, landing, max_files=2)
     rows_all = feeds.extract_feed_tables(feeds.parse_pages(jobs._t(spark, sf001, "feed_pages")))
-    active = monitoring.active_fold(base["active_runs"], feeds.read_active_feed(rows_all), catalog, clock.now)
-    history = batch_history(spark, sf001)
-    want = reports.failure_report(**jobs._report_inputs(spark, sf001, None, runs=unify_runs(history, active)))
+    stored = jobs._t(spark, sf001, "active_runs").select(*RUN_COLUMNS)
+    active = monitoring.active_fold(stored, feeds.read_active_feed(rows_all), jobs._t(spark, sf001, "job_catalog"), clock.now)
+    runs = unify_runs(batch_history(spark, sf001), active)
+    want = reports.failure_report(**jobs._report_inputs(spark, sf001, None, runs=runs))
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_stuck_stream_alerts_once_from_the_first_page(spark, sf001, scratch):
+    table, groups = page_groups(sf001, None, 5)
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    half = len(groups) // 2
+    medians = analytics.job_medians(analytics.run_durations(jobs.unify_runs(spark, sf001)))
+    land(table, landing, groups[:half])
+    streams.run_stuck_stream(spark, landing, root, medians, max_files=2)
+    land(table, landing, [*groups[half:], groups[0][:2]], first=half)
+    got = streams.run_stuck_stream(spark, landing, root, medians, max_files=2).collect()
+    known = {r.job_name: r.job_median for r in medians.collect()}
+    want = {}
+    listed = streams.listed_runs(jobs._t(spark, sf001, "feed_pages")).collect()
+    for r in sorted(listed, key=lambda r: (r.fetched_at, r.page_id, r.row_pos)):
+        name = r.job_name.strip(" \t\r\n")
+        if (r.execution_status or "").lower() != "executing" or name not in known or not re.fullmatch("[0-9]{14}", r.start_time or ""):
+            continue
+        minutes = (r.fetched_at - dt.datetime.strptime(r.start_time, "%Y%m%d%H%M%S")).total_seconds() / 60
+        if minutes > max(1, 3 * known[name]):
+            want.setdefault((name, r.order_id, r.order_date, r.start_time), (r.fetched_at, round(minutes, 2), known[name]))
+    assert want and len(got) == len(want)
+    assert {tuple(r[:4]): (r.first_seen, float(r.running_minutes), r.job_median) for r in got} == want

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, ascii_lower, mix, spread, text_chunks, words
 from jobwatch.llm.components import components
+from jobwatch.llm.filters import key_filter, passes, place
 from jobwatch.llm.storage import release_shuffles, stored
 from jobwatch.session import ensure_checkpoint_dir
 
@@ -135,45 +136,38 @@ def _measure(docs: DataFrame) -> DataFrame:
 
 
 def _postings(docs: DataFrame) -> DataFrame:
-    """A row ``(shingle, set_id, doc_id, n)`` for each shingle in the lower half of each set; equal sets in one chunk of rows give it once."""
+    """A row ``(shingle, set_id)`` for each shingle in the lower half of each set; equal sets in one chunk of rows give it once."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in text_chunks(batch):
+            for _, _, data, offsets in text_chunks(batch):
                 shingles, until = shingle_sets(data, offsets)
                 ids, rows = np.unique(set_ids(shingles, until), return_index=True)
                 sizes = np.diff(until)
                 for part in np.array_split(np.arange(len(rows)), len(shingles) // 200_000 + 1):
                     n, at = sizes[rows[part]], rows[part]
                     half = n - n // 2
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(shingles[spread(until[at], half)].view(np.int64)),
-                            pa.array(np.repeat(ids[part], half)),
-                            batch.column("doc_id").take(pa.array(np.repeat(first + at, half))),
-                            pa.array(np.repeat(n, half)),
-                        ],
-                        ["shingle", "set_id", "doc_id", "n"],
-                    )
+                    yield pa.RecordBatch.from_arrays([pa.array(shingles[spread(until[at], half)].view(np.int64)), pa.array(np.repeat(ids[part], half))], ["shingle", "set_id"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(post, f"shingle long, set_id long, doc_id {kind}, n long")
+    return docs.select("text").mapInArrow(post, "shingle long, set_id long")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted sets, ``(set_id, n, shingles)``, each built anew from the document ``doc_id`` that has it."""
+    """The wanted sets, ``(set_id, n, shingles)``, built anew where the texts lie.
+
+    A filter of the documents that have them spares most of the others.
+    """
+    shared = key_filter(wanted, "doc_id")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_chunks(batch):
+            for _, _, data, offsets in text_chunks(batch.filter(pa.array(passes(shared.value, batch.column("place").to_numpy())))):
                 shingles, until = shingle_sets(data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(until.astype(np.int32)), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("wanted")[first:end], pa.array(set_ids(shingles, until)), pa.array(np.diff(until)), lists], ["wanted", "set_id", "n", "shingles"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, until)), pa.array(np.diff(until)), lists], ["set_id", "n", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id", F.col("set_id").alias("wanted")), "doc_id").select("wanted", "text")
-    return texts.mapInArrow(build, "wanted long, set_id long, n long, shingles array<long>").filter("wanted = set_id").drop("wanted").dropDuplicates(["set_id"])
+    found = docs.select(place("doc_id").alias("place"), "text").mapInArrow(build, "set_id long, n long, shingles array<long>")
+    return found.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -253,22 +247,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     lists = Window.partitionBy("shingle")
-    partnered = stored(
+    measured = stored(_measure(docs), "set_sizes")
+    # A set in several chunks counts its shingles in each, which lets a few more sets through.
+    counts = (
         _postings(docs)
         .withColumn("least", F.min("set_id").over(lists))
         .withColumn("most", F.max("set_id").over(lists))
         .filter("least < most")
-        .groupBy("set_id", "doc_id", "n")
-        .count()
-        .filter(F.col("count") * 10_000 >= F.col("n") * (PERCENT - 50) * PERCENT)
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id")),
-        "partnered_sets",
+        .count()
     )
+    owners = measured.groupBy("set_id").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
+    partnered = stored(counts.join(owners, "set_id").filter(F.col("count") * 10_000 >= F.col("n") * (PERCENT - 50) * PERCENT).select("set_id", "doc_id"), "partnered_sets")
     release_shuffles(docs.sparkSession)
     sets = stored(_sets(docs, partnered), "shingle_sets")
     groups = components(link_sets(sets))
     release_shuffles(docs.sparkSession)
-    rows = _measure(docs).join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    rows = measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = rows.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, ascii_lower, mix, spread, text_chunks, words
+from jobwatch.llm.filters import BITS, passes
 from jobwatch.llm.storage import stored
 from jobwatch.session import ensure_checkpoint_dir
 
@@ -37,9 +38,6 @@ CONTAINED_PERCENT = 80
 
 BEST = 2_000
 SCORE_SCALE = 2_000_000
-FILTER_BITS = 27
-"""The filter of frequent pairs has two to this power bits, 16 MB. With very many pairs it lets more rare ones through, which costs time only."""
-
 _LOWER = ascii_lower()
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -81,7 +79,7 @@ def _place(pairs: np.ndarray, block_bits: int) -> tuple[np.ndarray, np.ndarray]:
 def _frequent_pairs(texts: DataFrame, least: int) -> tuple[Broadcast, int]:
     """A filter that lets all word pairs through that occur ``least`` times, and few others."""
     spark = texts.sparkSession
-    block_bits = min(FILTER_BITS - 3, int(log2(int(spark.conf.get("spark.sql.shuffle.partitions")))) + 2)
+    block_bits = min(BITS - 3, int(log2(int(spark.conf.get("spark.sql.shuffle.partitions")))) + 2)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, _ in _chunks(batches):
@@ -97,12 +95,12 @@ def _frequent_pairs(texts: DataFrame, least: int) -> tuple[Broadcast, int]:
     def mark(table: pa.Table) -> pa.Table:
         values = np.concatenate([np.frombuffer(x, "<u4") for x in table["pairs"].to_pylist()])
         found, counts = np.unique(values, return_counts=True)
-        bits = np.zeros(1 << (FILTER_BITS - block_bits), bool)
-        bits[found[counts >= least] >> (32 - FILTER_BITS + block_bits)] = True
+        bits = np.zeros(1 << (BITS - block_bits), bool)
+        bits[found[counts >= least] >> (32 - BITS + block_bits)] = True
         return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     marked = texts.mapInArrow(pack, "block long, pairs binary").groupBy("block").applyInArrow(mark, "block long, bits binary").toArrow()
-    bits = np.zeros((1 << block_bits, 1 << (FILTER_BITS - block_bits - 3)), np.uint8)
+    bits = np.zeros((1 << block_bits, 1 << (BITS - block_bits - 3)), np.uint8)
     for block, row in zip(marked["block"].to_pylist(), marked["bits"].to_pylist(), strict=True):
         bits[block] = np.frombuffer(row, np.uint8)
     return spark.sparkContext.broadcast(bits.ravel()), block_bits
@@ -119,8 +117,8 @@ def _sequences(texts: DataFrame, least: int) -> DataFrame:
             if not n:
                 continue
             block, rest = _place(chunk.pairs, block_bits)
-            at = block << (FILTER_BITS - block_bits) | (rest >> np.uint32(32 - FILTER_BITS + block_bits)).astype(np.int64)
-            follows = chunk.joined & ((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+            at = block << (BITS - block_bits) | (rest >> np.uint32(32 - BITS + block_bits)).astype(np.int64)
+            follows = chunk.joined & passes(bits, at)
             # Every word begins one sequence: hash and length grow while the words follow each other.
             key, size, open_ = chunk.hashes.copy(), np.ones(n, np.int64), follows.copy()
             for i in range(1, MOST_WORDS):

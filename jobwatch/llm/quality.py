@@ -125,8 +125,9 @@ def calibrate(model: QualityModel, texts: list[str], good: np.ndarray) -> Qualit
     """Fits the logistic curve that turns raw scores into the chance of being good; both kinds must be there."""
     if len(set(good.tolist())) < 2:
         return model
-    data = [t.encode() for t in texts]
-    x = model.raw(np.frombuffer(b"".join(data), np.uint8), np.concatenate(([0], np.cumsum([len(d) for d in data]))))
+    # Text by text: hashing all of them side by side would take much memory.
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    x = np.concatenate([model.raw(d, np.array([0, len(d)])) for d in data])
     centre, scale = x.mean(), x.std() or 1.0
     design = np.stack([(x - centre) / scale, np.ones_like(x)], axis=1)
     w = np.zeros(2)

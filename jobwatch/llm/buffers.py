@@ -28,7 +28,8 @@ class RollingHash:
     A symbol ``s`` at position ``i`` adds ``code[s] * M**i``; a range's hash is
     its part of the sum, shifted back to position 0. One sum is taken modulo
     2**64, where some regular texts collide whatever ``M`` is, and one modulo
-    a prime, which tells those apart.
+    a prime, which tells those apart. Where it does no harm that texts collide,
+    ``exact=False`` spares the second one.
     """
 
     _powers = np.ones(1, np.uint64)
@@ -36,7 +37,7 @@ class RollingHash:
     _prime_powers = np.ones(1, np.uint64)
     _prime_inverses = np.ones(1, np.uint64)
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, exact: bool = True):
         """``values``: unsigned 64-bit codes, one for each position."""
         n = len(values)
         if len(RollingHash._powers) <= n:
@@ -47,12 +48,17 @@ class RollingHash:
             RollingHash._prime_inverses = _prime_powers(pow(_BASE, -1, int(_PRIME)), size)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values * RollingHash._powers[:n], out=self.sums[1:])
+        self.prime_sums = None
+        if not exact:
+            return
         terms = (values & _PRIME) * RollingHash._prime_powers[:n]
         self.prime_sums = np.zeros(n + 1, np.uint64)
         np.cumsum((terms & _PRIME) + (terms >> _PRIME_BITS), out=self.prime_sums[1:])
 
     def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         whole = (self.sums[end] - self.sums[start]) * RollingHash._inverses[start]
+        if self.prime_sums is None:
+            return mix(whole)
         rest = (self.prime_sums[end] - self.prime_sums[start]) % _PRIME * RollingHash._prime_inverses[start] % _PRIME
         return mix(whole ^ mix(rest + np.uint64(1)))
 

@@ -40,7 +40,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, match: int = MATCH_BYTES, an
     if not counts.sum():
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
     n = len(data) - anchor + 1
-    hashes = RollingHash(BYTE_CODES[data])
+    hashes = RollingHash(BYTE_CODES[data], exact=False)  # strings are compared later on
     at = np.arange(n)
     keys = hashes.ranges(at, at + anchor)
     # Hash above, position below: of equal anchors the first one counts.
@@ -302,11 +302,11 @@ def removal_summary(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``text`` that is left; where a range cuts a character in two, what is left of it goes too."""
+    """``doc_id``, the ``text`` that is left, and the ``text_hash`` of the whole one; where a range cuts a character in two, what is left of it goes too."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [kept.decode("utf-8", "ignore") for kept, _, _ in _rows(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("text_hash")], ["doc_id", "text", "text_hash"])
 
-    return repeated_ranges(docs).mapInArrow(remove, "doc_id long, text string")
+    return repeated_ranges(docs).mapInArrow(remove, "doc_id long, text string, text_hash int")

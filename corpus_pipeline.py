@@ -1,7 +1,9 @@
 """Prepares a text corpus for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the documents that the one before it kept and is written as
-Parquet in the shared folder before the next one reads it.
+Parquet in the shared folder before the next one reads it. Decisions are made
+by ``doc_id``, so the first three stages leave out rows without one. An empty
+table passes through all stages.
 """
 
 from __future__ import annotations
@@ -15,23 +17,36 @@ from jobwatch.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Rows that share an id stay or go together: one accepted text keeps them.
+    Null texts are judged as empty ones.
+    """
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     good = quality.score_quality(docs, model).filter("predicted = 1").select("doc_id").distinct()
     return docs.join(good, "doc_id", "left_semi")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the least id, of each group with similar word shingles."""
+    """One document, the one with the least id, of each group with similar word shingles.
+
+    Rows with the same id and text count once; rows with the same id and
+    different texts stay together. Null and empty texts are like no other.
+    """
     first = jaccard.similar_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones have; those that held nothing else go."""
-    left = repeats.without_repeats(docs).select("doc_id", F.col("text").alias("left"))
-    kept = docs.join(left, "doc_id").filter((F.col("left") != "") | (F.coalesce("text", F.lit("")) == ""))
-    return kept.withColumn("text", F.col("left")).withColumn("n_chars", F.length("left").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without the passages that earlier ones have; those that held nothing else go.
+
+    Null and empty texts stay as they are. Rows with the same id and text count once.
+    """
+    kept = repeats.without_repeats(docs).dropDuplicates(["doc_id", "text_hash"]).withColumnRenamed("text", "kept")
+    rows = docs.select("doc_id", F.hash("text").alias("text_hash"), F.struct("*").alias("row")).dropDuplicates(["doc_id", "text_hash"])
+    both = rows.join(kept, ["doc_id", "text_hash"]).filter((F.col("kept") != "") | (F.coalesce("row.text", F.lit("")) == ""))
+    new = {"text": F.when(F.col("row.text").isNotNull(), F.col("kept")), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    return both.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

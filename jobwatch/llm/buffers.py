@@ -62,6 +62,12 @@ class RollingHash:
         rest = (self.prime_sums[end] - self.prime_sums[start]) % _PRIME * RollingHash._prime_inverses[start] % _PRIME
         return mix(whole ^ mix(rest + np.uint64(1)))
 
+    def windows(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of one width, from the first sum alone."""
+        whole = self.sums[width:] - self.sums[:-width]
+        whole *= RollingHash._inverses[: len(whole)]
+        return mix(whole)
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.ones(n, np.uint64)
@@ -74,7 +80,7 @@ def _prime_powers(base: int, n: int) -> np.ndarray:
     out = np.ones(1, np.uint64)
     while len(out) < n:
         out = np.concatenate((out, out * np.uint64(pow(base, len(out), int(_PRIME))) % _PRIME))
-    return out
+    return out.astype(np.uint32)
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -39,12 +39,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, match: int = MATCH_BYTES, an
     counts = np.maximum(np.diff(offsets) - match + 1, 0)
     if not counts.sum():
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    n = len(data) - anchor + 1
-    hashes = RollingHash(BYTE_CODES[data], exact=False)  # strings are compared later on
-    at = np.arange(n)
-    keys = hashes.ranges(at, at + anchor)
+    keys = RollingHash(BYTE_CODES[data], exact=False).windows(anchor)  # strings are compared later on
     # Hash above, position below: of equal anchors the first one counts.
-    least = (keys & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    least = keys & np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(len(keys), dtype=np.uint64)
     width, done = match - anchor + 1, 1
     while done < width:
         step = min(done, width - done)

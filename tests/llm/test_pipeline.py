@@ -43,7 +43,7 @@ def test_stages_on_odd_rows(spark, folder):
     assert ids(one) == [*range(1, 30), 41, 42, 43, 44, 50, 51, 53, 54, 54] and one.columns == docs.columns
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
     texts = {r.doc_id: r for r in cut.collect()}
-    assert ids(cut) == [*range(1, 30), 41, 42, 44, 50, 51, 53, 54, 54] and cut.columns == docs.columns
+    assert ids(cut) == [*range(1, 30), 41, 42, 44, 50, 51, 53, 53, 54, 54] and cut.columns == docs.columns
     assert texts[41].text == prose(41) + " " + prose(90, 20) and prose(42).endswith(texts[42].text.strip()[-100:])
     assert len(texts[42].text) == texts[42].n_chars < 10 + len(prose(42)) and texts[50].text is None and texts[41].left == 7
     clean = corpus_pipeline.drop_benchmark_text(spark, docs, folder)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwatch.llm.storage import stored
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
     |<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<rest>(?>(?:[^>"']|"[^"]*"|'[^']*')*)>|[^>]*(?:>|\Z))""",
@@ -40,6 +42,10 @@ ASIDE_WORDS = set(
     pagination popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget alert""".split()
 )
+# First words of names that describe a layout or a state: "has-sidebar" is no sidebar.
+STATES = {"has", "no", "with", "without", "is", "not", "hide", "show"}
+# Beside one of these words "header" means the article's own heading.
+ARTICLE_WORDS = {"article", "post", "entry", "story", "content"}
 
 
 class Block(NamedTuple):
@@ -48,34 +54,51 @@ class Block(NamedTuple):
     text: str
     linked: int
     """How many of its characters are links."""
+    named: tuple[int, ...] = ()
+    """The containers around it whose names say that they lie beside the article."""
+
+
+def _beside(name: str) -> bool:
+    """Whether a class, id or role marks what isn't the article."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    if not words or words[0] in STATES:
+        return False
+    marks = ASIDE_WORDS.intersection(words)
+    return bool(marks - {"header"} if ARTICLE_WORDS.intersection(words) else marks)
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """A path step, the tag with its classes but without numbers, and whether it lies beside the article."""
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
-    marks = re.split(r"[^a-z]+", " ".join(found.values()).lower())
-    classes = sorted(c for c in (re.sub(r"[\d_-]+$", "", c) for c in found.get("class", "").lower().split()) if c)
-    return ".".join([tag, *classes]), tag in ASIDE or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(marks))
+    """A path step, the tag with its classes but without numbers, and whether a name says that it lies beside the article."""
+    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes else {}
+    classes = sorted(c for c in (re.sub(r"[\d_-]+$", "", c) for c in found.get("class", "").split()) if c)
+    return ".".join([tag, *classes]), tag not in ("html", "body") and any(_beside(name) for names in found.values() for name in names.split())
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without what marks itself as no part of the article.
 
-    Tags may be unclosed or badly nested: an end tag closes the innermost open
-    container of its name and is ignored where there is none.
+    Some elements, such as menus, never are. A container with a telling name
+    isn't either, unless it holds most of the page's text and its main heading:
+    then it is the page's frame. Tags may be unclosed or badly nested: an end
+    tag closes the innermost open container of its name and is ignored where
+    there is none.
     """
     out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path step, beside the article
+    stack: list[tuple[str, str, bool, int | None]] = []  # tag, path step, never of the article, number if named so
     parts: list[str] = []
     linked, in_link, hidden, at = 0, False, 0, 0
     skip_to = None
+    n_named, headed = 0, set()
+
+    def named() -> tuple[int, ...]:
+        return tuple(s[3] for s in stack if s[3] is not None)
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                out.append(Block(tuple(s[1] for s in stack), text, min(linked, len(text))))
+                out.append(Block(tuple(s[1] for s in stack), text, min(linked, len(text)), named()))
             parts.clear()
         linked = 0
 
@@ -93,6 +116,8 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             continue
         tag = tag.lower()
+        if tag in ("h1", "main") and n_named:
+            headed.update(named())
         if tag in SKIPPED:
             if not m["end"] and not m["rest"].endswith("/>"):
                 skip_to = tag
@@ -111,8 +136,9 @@ def blocks(page: str) -> list[Block]:
                         hidden -= sum(s[2] for s in stack[inner:])
                         del stack[inner:]
                 step, beside = _label(tag, m["rest"])
-                stack.append((tag, step, beside))
-                hidden += beside
+                stack.append((tag, step, tag in ASIDE, n_named if beside else None))
+                n_named += beside
+                hidden += tag in ASIDE
         elif tag in BLOCKS:
             close()
         elif tag == "a":
@@ -122,7 +148,18 @@ def blocks(page: str) -> list[Block]:
     if at < len(page) and not hidden and not skip_to:
         parts.append(page[at:])
     close()
-    return out
+    return _without_named(out, headed) if n_named else out
+
+
+def _without_named(found: list[Block], headed: set[int]) -> list[Block]:
+    """Leaves out the blocks of named containers, but for those that frame the page; ``headed`` hold its main heading."""
+    inside: defaultdict[int, int] = defaultdict(int)
+    for b in found:
+        for i in b.named:
+            inside[i] += len(b.text) - b.linked
+    total = sum(len(b.text) - b.linked for b in found)
+    frames = {i for i in headed if 2 * inside[i] > total}
+    return [b for b in found if frames.issuperset(b.named)]
 
 
 def best_path(found: list[Block]) -> tuple[str, ...] | None:
@@ -181,10 +218,12 @@ def main_text(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"],
             )
 
+    # Once the paths are stored, their size is known: pages are only dealt out by host where the paths are too many to send around.
+    paths = stored(vote(pages), "host_paths")
     kind = pages.schema["page_id"].dataType.simpleString()
     return (
         pages.select("page_id", "url", "html", host())
-        .join(vote(pages), "host", "left")
+        .join(paths, "host", "left")
         .select("page_id", "url", "html", "path")
         .mapInArrow(extract, f"page_id {kind}, url string, text string, n_chars long")
     )

@@ -7,9 +7,13 @@ table look-ups to get its distance to every coded vector. The code's own error
 is known, so by the triangle inequality no near neighbour of a visited list is
 missed. What may be near enough is then compared by exact cosine.
 
-Long lists are split into blocks, and queries go to all blocks of a list. A
-block reports how many links each vector has and which of its vectors hang
-together, never the pairs themselves.
+How many lists a query visits is measured on vectors of the sample that are
+left out when the centres are fitted: enough of them that a neighbour just near enough is rarely missed.
+
+Equal vectors are one vector with a number of copies. Long lists are split
+into blocks, and queries go to all blocks of a list. A block reports how many
+links each vector has and which of its vectors hang together, never the pairs
+themselves.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.llm.components import components
@@ -32,7 +36,12 @@ MOST_LISTS = 16_384
 SAMPLE_ROWS = 65_536
 """Centres and codewords are fitted on at most so many vectors. All vectors are coded and compared."""
 
-PROBES = 4
+FOUND_SHARE = 0.98
+"""The share of neighbours at the least cosine whose lists the probes must reach."""
+
+TRIAL_ROWS = 2_000
+"""The number of probes is measured with at most so many vectors of the sample."""
+
 SUBSPACES = 8
 CODEWORDS = 32
 BLOCK_ROWS = 2_000
@@ -63,17 +72,46 @@ def k_means(x: np.ndarray, k: int, rounds: int = 8, seed: int = 1) -> np.ndarray
     return centres
 
 
+def enough_probes(x: np.ndarray, centres: np.ndarray, least_cosine: float, seed: int = 1) -> int:
+    """How many lists unit vectors must visit to find a neighbour in a random direction at just ``least_cosine``.
+
+    Two vectors find each other if either one visits the other's list. No
+    closer neighbour is harder to find.
+    """
+    aside = np.random.default_rng(seed).normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    y = least_cosine * x + np.sqrt(1 - least_cosine**2) * np.divide(aside, length, out=np.zeros_like(aside), where=length > 1e-9)
+
+    def place(queries: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """How many centres are nearer to each query than that of the given list."""
+        half = (centres**2).sum(axis=1) / 2
+        out = np.empty(len(queries), np.int64)
+        for i in range(0, len(queries), 500):
+            far = half - queries[i : i + 500] @ centres.T
+            out[i : i + 500] = (far < np.take_along_axis(far, lists[i : i + 500, None], axis=1)).sum(axis=1)
+        return out
+
+    places = np.minimum(place(x, _nearest(y, centres)[:, 0]), place(y, _nearest(x, centres)[:, 0]))
+    return 1 + int(np.quantile(places, FOUND_SHARE, method="higher"))
+
+
 @dataclass
 class Quantiser:
     centres: np.ndarray
     codewords: list[np.ndarray]
     """For each subspace the codewords of what the centres leave over."""
+    probes: int
 
     @classmethod
-    def fit(cls, x: np.ndarray, lists: int) -> Quantiser:
-        centres = k_means(x, lists)
+    def fit(cls, x: np.ndarray, lists: int, least_cosine: float = LEAST_COSINE) -> Quantiser:
+        # Vectors that shaped the centres lie nearer to them than others do, so the trial needs some that did not.
+        x = x[np.random.default_rng(2).permutation(len(x))]
+        trial = min(TRIAL_ROWS, len(x) // 10)
+        centres = k_means(x[trial:], lists)
         rest = x - centres[_nearest(x, centres)[:, 0]]
-        return cls(centres, [k_means(part, CODEWORDS) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)])
+        words = [k_means(part, CODEWORDS) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)]
+        return cls(centres, words, enough_probes(x[:trial] if trial else x, centres, least_cosine))
 
     def encode(self, x: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors of one list, and how far each vector is from what its code stands for."""
@@ -119,7 +157,8 @@ def _link_block(quantiser: Quantiser, least_cosine: float, table: pa.Table) -> p
     """Compares the queries of a block with its members."""
     number = table["list"][0].as_py()
     member = table["member"].to_numpy()
-    ids, unit, probes = table["vec_id"].to_numpy(), _unit(_matrix(table["vector"])), _matrix(table["lists"])
+    ids, copies = table["node"].to_numpy(), table["copies"].to_numpy()
+    unit, probes = _unit(_matrix(table["vector"])), _matrix(table["lists"])
     m, q = np.flatnonzero(member), np.flatnonzero(~member)
     found_q, found_m = [], []
     if len(m) and len(q):
@@ -137,10 +176,10 @@ def _link_block(quantiser: Quantiser, least_cosine: float, table: pa.Table) -> p
     # The member counts the link itself when it visits the query's list; else it is counted here.
     alone = ~(probes[y] == probes[x, :1]).any(axis=1) if len(x) else np.zeros(0, bool)
     distinct, place = np.unique(ids, return_inverse=True)
-    links = np.bincount(place[x], minlength=len(distinct)) + np.bincount(place[y[alone]], minlength=len(distinct))
+    links = np.bincount(place[x], copies[y], len(distinct)) + np.bincount(place[y[alone]], copies[x[alone]], len(distinct))
     group = _local_groups(len(distinct), place[x], place[y])
     some = np.unique(np.concatenate((place[x], place[y])))
-    return pa.table({"vec_id": distinct[some], "links": links[some], "linked": distinct[group[some]]})
+    return pa.table({"node": distinct[some], "links": links[some].astype(np.int64), "linked": distinct[group[some]]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
@@ -149,31 +188,63 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     Returns ``vec_id``, ``n_links`` (other vectors it is linked with
     directly), ``component_id`` (the least ``vec_id`` that links lead to) and
     ``kept`` (the vector is that one), one row for each row of ``vectors``.
-    Vectors that are null, empty or zero, that hold a null or a number that
-    isn't finite, or whose length isn't the most common one link with nothing,
-    nor do rows without an id. Rows that share an id don't link with each other.
+    Vectors that are null, empty or zero or that hold a null or a number that
+    isn't finite link with nothing, nor do rows without an id or vectors of
+    different lengths. Repeated rows count once. Different vectors with one id
+    are in one group, and their links add up.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")).filter(
-        F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda v: v != 0)
+    usable = (
+        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+        .filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
+        .withColumn("node", F.xxhash64("vector"))
     )
-    common = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if common is None:
-        return _labelled(vectors, None, None)
-    usable = usable.filter(F.size("vector") == common.length)
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(SAMPLE_ROWS, max(20_000, common["count"] // 50))).select("vector").toArrow()
-    fitted = Quantiser.fit(_unit(_matrix(sample["vector"])), int(np.clip(common["count"] // LIST_SIZE, 1, MOST_LISTS)))
+    rows = usable.select("vec_id", "node").distinct()
+    copies = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
+    nodes = usable.groupBy("node").agg(F.first("vector").alias("vector")).join(copies, "node").checkpoint()
+    # One row for each length that vectors have: hardly ever more than one.
+    lengths = nodes.groupBy(F.size("vector").alias("length")).count().filter("count > 1").collect()
+    found = spark.createDataFrame([], "node long, links long, linked long")
+    for r in lengths:
+        found = found.union(_links(nodes.filter(F.size("vector") == r["length"]), r["count"], least_cosine))
+    same_id = rows.select("node", F.min("node").over(Window.partitionBy("vec_id")).alias("linked")).filter("node <> linked")
+    groups = components(found.select(F.col("node").alias("a"), F.col("linked").alias("b")).union(same_id))
+    known = (
+        nodes.select("node", "copies", "least_id")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(groups, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    least = known.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    of_nodes = known.join(least, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    of_ids = rows.join(of_nodes, "node").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    component = F.coalesce("component_id", F.col("vec_id").cast("long"))
+    return (
+        vectors.select("vec_id")
+        .join(of_ids, "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+    )
+
+
+def _links(nodes: DataFrame, count: int, least_cosine: float) -> DataFrame:
+    """The links of different vectors of one length: ``(node, links, linked)``, several rows for a vector.
+
+    ``links`` adds up to the copies of its neighbours; ``linked`` is a vector of its group.
+    """
+    spark = nodes.sparkSession
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(min(SAMPLE_ROWS, max(20_000, count // 50))).select("vector").toArrow()
+    fitted = Quantiser.fit(_unit(_matrix(sample["vector"])), int(np.clip(count // LIST_SIZE, 1, MOST_LISTS)), least_cosine)
     shared = spark.sparkContext.broadcast(fitted)
 
     def visit(batches):
         for batch in batches:
-            lists = _nearest(_unit(_matrix(batch.column("vector"))), shared.value.centres, PROBES)
+            lists = _nearest(_unit(_matrix(batch.column("vector"))), shared.value.centres, shared.value.probes)
             rows = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1, dtype=np.int32) * lists.shape[1]), pa.array(lists.ravel().astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), rows], ["vec_id", "vector", "lists"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "copies", "vector")), rows], ["node", "copies", "vector", "lists"])
 
-    placed = usable.mapInArrow(visit, "vec_id long, vector array<double>, lists array<int>").checkpoint()
+    placed = nodes.select("node", "copies", "vector").mapInArrow(visit, "node long, copies long, vector array<double>, lists array<int>").checkpoint()
 
     def blocks(n: Column) -> Column:
         return F.greatest(F.ceil(n / BLOCK_ROWS), F.lit(1)).cast("int")
@@ -187,29 +258,19 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
         names = ("member_block", "query_block") if member else ("query_block", "member_block")
         return of.select(
             "list",
-            "vec_id",
+            "node",
+            "copies",
             "vector",
             "lists",
             F.lit(member).alias("member"),
-            F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(names[0]),
+            F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(names[0]),
             F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(names[1]),
         )
 
-    found = (
+    return (
         rows(sized.filter("nth = 0"), True)
         .unionByName(rows(sized, False))
         .groupBy("list", "member_block", "query_block")
-        .applyInArrow(lambda table: _link_block(shared.value, least_cosine, table), "vec_id long, links long, linked long")
+        .applyInArrow(lambda table: _link_block(shared.value, least_cosine, table), "node long, links long, linked long")
         .checkpoint()
     )
-    return _labelled(vectors, found.groupBy("vec_id").agg(F.sum("links").alias("links")), components(found.select(F.col("vec_id").alias("a"), F.col("linked").alias("b"))))
-
-
-def _labelled(vectors: DataFrame, links: DataFrame | None, groups: DataFrame | None) -> DataFrame:
-    rows = vectors.select("vec_id")
-    if links is None:
-        rows = rows.withColumn("links", F.lit(None).cast("long")).withColumn("component", F.lit(None).cast("long"))
-    else:
-        rows = rows.join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    component = F.coalesce("component", F.col("vec_id").cast("long"))
-    return rows.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -114,25 +114,38 @@ def strongly_connected_groups(closure: DataFrame) -> DataFrame:
     )
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Groups of items joined by links ``(a, b)`` in either direction, by alternating star contraction.
+
+    Returns ``(node, component)`` for every item that is linked with another
+    one; ``component`` is the least item of its group. Links with a null end
+    or from an item to itself count for nothing.
+
+    Each round hangs every item's neighbours below the least of them, first the
+    larger neighbours, then the smaller ones. Long chains shrink by halves, so few
+    rounds are needed. Only two numbers a round reach the driver.
+    """
+    ends = links.where("a is not null and b is not null and a <> b")
+    edges = cut(ends.select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")).distinct())
+    before = None
+    while before != (now := edges.agg(F.count("*"), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()):
+        before = now
+        both = edges.select(F.col("big").alias("u"), F.col("small").alias("v")).union(edges.select("small", "big"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("big"), F.col("least").alias("small")).distinct()
+        roots = large.groupBy("big").agg(F.min("small").alias("root"))
+        small = large.join(roots, "big").select(F.col("small").alias("big"), F.col("root").alias("small")).where("big <> small")
+        edges = cut(small.union(roots.select("big", F.col("root").alias("small"))).distinct())
+    return edges.select(F.col("big").alias("node"), F.col("small").alias("component")).union(edges.select("small", "small").distinct())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Undirected components by minimum-label propagation; label = least name."""
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    while True:
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("_offer")
-        )
-        nxt = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        nxt = cut(nxt)
-        changed = nxt.where(F.col("label") != F.col("_old")).count()
-        labels = nxt.drop("_old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
+    """The group of each node under undirected edges, all of whose ends are among ``nodes``.
+
+    ``group_id`` is the least name of the group; a node without edges is alone."""
+    groups = linked_groups(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = nodes.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group_id"))
+    return labels.join(labels.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select("node", "group_id", "group_size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:

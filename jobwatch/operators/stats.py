@@ -3,9 +3,9 @@
 Exact percentiles first reduce the values to (group, value, count), so a
 group's window partition holds its distinct values rather than its rows; a
 job with a third of all runs still has only as many distinct durations as
-there are hundredths of a minute in its range. Top-k over groups finds the
-boundary value with a distributed ``orderBy().limit()`` and ranks only the
-rows at or above it.
+there are hundredths of a minute in its range. Top-k ranks the distinct values
+of the measure, each with its number of rows, so that rows which tie are never
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -34,46 +34,31 @@ def exact_percentiles(
     return cum.groupBy(*group).agg(*aggs)
 
 
-def top_k_with_ties(counts: DataFrame, key: str, measure: str, k: int, rank_name: str = "rank") -> DataFrame:
+def top_k_with_ties(counts: DataFrame, measure: str, k: int, rank_name: str = "rank") -> DataFrame:
     """Rows whose rank (1 + number of rows with a strictly larger measure) is at most k.
 
-    The k-th largest measure is found with a distributed top-k; only rows at
-    or above it are ranked, so the final global window sees about k rows.
+    The k-th largest measure is found with a distributed top-k; at most k
+    distinct values reach it, and only those are ranked. Rows with a null
+    measure have no rank.
     """
     boundary = counts.orderBy(F.col(measure).desc()).limit(k).agg(F.min(measure)).first()[0]
-    if boundary is None:
-        return counts.withColumn(rank_name, F.lit(None).cast("int")).limit(0)
-    kept = counts.where(F.col(measure) >= F.lit(boundary))
-    w = Window.orderBy(F.col(measure).desc())
-    return kept.withColumn(rank_name, F.rank().over(w).cast("int"))
-
-
-def top_k_per_group(
-    counts: DataFrame,
-    group: Sequence[str],
-    measure: str,
-    k: int,
-    rank_name: str = "rank",
-    item: str | None = None,
-    buckets: int = 64,
-) -> DataFrame:
-    """Rows ranked at most k within their group by descending measure, ties kept.
-
-    A group may hold most rows (one error type, say). Ranking first within
-    (group, hash bucket of the item) keeps every row whose rank in its group
-    is at most k, since a row's rank in its bucket never exceeds its rank in
-    the group; among the kept rows, at least k lie strictly above any row
-    ranked beyond k, so the final rank over the survivors is exact. The
-    final window then sees about k rows per bucket instead of the whole group.
+    return top_k_per_group(counts.where(F.col(measure) >= F.lit(boundary)), [], measure, k, rank_name)
+
+
+def top_k_per_group(counts: DataFrame, group: Sequence[str], measure: str, k: int, rank_name: str = "rank") -> DataFrame:
+    """Rows ranked at most k within their group by descending measure, ties kept, nulls last.
+
+    A group may hold most rows (one error type, say), and most of them may
+    tie. The window sees one row for each distinct value of a group; the ranks
+    it keeps, at most k for each group, are joined back to the rows.
     """
-    if item is None:
-        w = Window.partitionBy(*group).orderBy(F.col(measure).desc())
-        return counts.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
-    salted = counts.withColumn("_b", F.pmod(F.xxhash64(F.col(item)), F.lit(buckets)))
-    local = Window.partitionBy(*group, "_b").orderBy(F.col(measure).desc())
-    survivors = salted.withColumn("_r", F.rank().over(local)).where(F.col("_r") <= k).drop("_r", "_b")
-    w = Window.partitionBy(*group).orderBy(F.col(measure).desc())
-    return survivors.withColumn(rank_name, F.rank().over(w).cast("int")).where(F.col(rank_name) <= k)
+    sizes = counts.groupBy(*group, measure).agg(F.count("*").alias("_n"))
+    above = Window.partitionBy(*group).orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.withColumn(rank_name, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int")).where(F.col(rank_name) <= k)
+    keys = [*group, measure]
+    ranks = ranks.select(*[F.col(c).alias(f"_ranked_{c}") for c in keys], rank_name)
+    same = [F.col(c).eqNullSafe(F.col(f"_ranked_{c}")) for c in keys]
+    return counts.join(ranks, same).select(*counts.columns, rank_name)
 
 
 def global_rank(df: DataFrame, measure: str, rank_name: str = "rank", partitions: int | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ def job_runtime_stats(runs: DataFrame) -> DataFrame:
 def top_failing_jobs(runs: DataFrame, as_of: dt.date, k: int = 20, months: int = REPORT_MONTHS) -> DataFrame:
     failed = filter_failed(filter_recent_months(runs, as_of, months))
     counts = failed.groupBy("job_name").agg(F.count("*").alias("failed_runs"))
-    return stats.top_k_with_ties(counts, "job_name", "failed_runs", k).select("job_name", "failed_runs", "rank")
+    return stats.top_k_with_ties(counts, "failed_runs", k).select("job_name", "failed_runs", "rank")
 
 
 def rerun_orders(history: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def frequent_error_reasons(errors: DataFrame, k: int = 5) -> DataFrame:
     counts = errors.groupBy(C.blank_to_null("error_type").alias("error_type"), "error_reason").agg(
         F.count("*").alias("n")
     )
-    return stats.top_k_per_group(counts, ["error_type"], "n", k, item="error_reason")
+    return stats.top_k_per_group(counts, ["error_type"], "n", k)
 
 
 def node_failure_load(runs: DataFrame, catalog: DataFrame) -> DataFrame:

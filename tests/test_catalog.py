@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from jobwatch import jobs
 from jobwatch.plans import catalog as S
 from jobwatch.sources import definitions as D
 
@@ -109,3 +110,50 @@ def test_param_sync_is_idempotent(spark):
     first = spark.createDataFrame(S.sync_job_params(snap, params, NOW, sync.pruned).collect(), PARAM_SCHEMA)
     again = S.sync_job_params(snap, first, NOW, sync.pruned)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_changed_params_compare_values_and_keys(spark):
+    cat, _, _ = stored(spark)
+    rows = [(1, "Variable", "V", "1"), (2, "Variable", "V", "1"), (2, "Variable", "gone", "x"), (3, "Outcondition", "C-OK", "ODAT,+"), (3, "Variable", "V", None)]
+    params = spark.createDataFrame([(*r, OLD, None) for r in rows], PARAM_SCHEMA)
+    out = '<OUTCOND NAME="C-OK" ODATE="ODAT" SIGN="{}"/>'
+    parsed = files(
+        spark,
+        job_xml("A", extra='<INCOND NAME="B-TO-A" ODATE="ODAT" AND_OR="A"/>') + job_xml("B", value="1 "),
+        job_xml("C", extra=out.format("+")) + job_xml("unknown"),
+        job_xml("C", value="2", extra=out.format("-")),
+    )
+    snap, _ = S.snapshot_params(parsed, cat)
+    assert sorted(map(tuple, S.changed_job_params(snap, params).collect())) == [
+        (1, "Incondition", "B-TO-A", "ODAT,A", True),
+        (2, "Variable", "V", "1 ", False),
+        (3, "Outcondition", "C-OK", "ODAT,-", False),
+        (3, "Variable", "V", "2", False),
+    ]
+
+
+def test_refresh_writes_jobs_parameters_and_rejects(spark, scratch):
+    cat, params, history = stored(spark)
+    docs = [("a.xml", f"<DEFTABLE>{job_xml('A')}{job_xml('B', folder='G', value='2')}{job_xml('D')}</DEFTABLE>"), ("notes.md", "no export")]
+    landed = [(path, text, dt.datetime(2026, 12, 31)) for path, text in docs]
+
+    def refresh(folder, landed, cat, params):
+        exports = spark.createDataFrame(landed, "path string, content string, landed_at timestamp_ntz")
+        for name, rows in {"definition_files": exports, "job_catalog": cat, "job_params": params, "run_history": history}.items():
+            rows.write.parquet(f"{scratch}/{folder}/{name}.parquet")
+        table = jobs.refresh_job_definitions(spark, f"{scratch}/{folder}")
+        written = table.inputFiles()[0].rsplit("/", 2)[0]
+        return [spark.read.parquet(f"{written}/{name}") for name in ("job", "job_params", "definition_rejects")]
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    job, param, rejects = refresh("first", landed, cat, params)
+    assert [(r[0], r[1], r[2], r[9]) for r in rows(job)] == [(1, "A", "F", OLD), (2, "B", "G", NOW), (41, "D", "F", NOW)]
+    assert [(*r[:4], r[4]) for r in rows(param)] == [(1, "Variable", "V", "1", OLD), (2, "Variable", "V", "2", NOW), (41, "Variable", "V", "1", NOW)]
+    assert rejects.count() == 0
+    again = refresh("second", landed, job, param)
+    assert (rows(again[0]), rows(again[1])) == (rows(job), rows(param))
+    broken = refresh("third", [*landed, ("b.xml", "<DEFTABLE><JOB", landed[0][2])], cat, params)
+    assert [r[1] for r in rows(broken[0])] == ["A", "B", "C", "D"]
+    assert [r.path for r in broken[2].collect()] == ["b.xml"]

@@ -74,6 +74,18 @@ def test_components(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 2), "E": ("D", 2), "F": ("F", 1), "G": ("G", 1)}
 
 
+def test_long_chain_is_one_group_after_few_rounds(spark, monkeypatch):
+    names = [f"J{i:03d}" for i in range(300)]
+    random.Random(2).shuffle(names)
+    rounds = []
+    cut = graph.cut
+    monkeypatch.setattr(graph, "cut", lambda df: rounds.append(1) or cut(df))
+    links = spark.createDataFrame([*zip(names, names[1:]), ("X", None), (None, "X"), ("Y", "Y"), (names[0], names[1])], "a string, b string")
+    assert {tuple(r) for r in graph.linked_groups(links).collect()} == {(n, "J000") for n in names}
+    assert len(rounds) < 15
+    assert graph.linked_groups(links.limit(0)).count() == 0
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [e for e in random_edges(5, n=10, m=18)]
     df = spark.createDataFrame(edges, "src string, dst string")

@@ -6,7 +6,8 @@ import datetime as dt
 import itertools
 
 from jobwatch.operators.runs import RUN_COLUMNS
-from jobwatch.plans import monitoring
+from jobwatch.plans import monitoring, reports
+from jobwatch.sources import feeds
 
 NOW = dt.datetime(2027, 1, 1)
 T0 = dt.datetime(2026, 12, 30, 8)
@@ -153,3 +154,18 @@ def test_repeated_jobs_and_conform(spark):
     pages = spark.createDataFrame([listing(1, 1, None, "o", "s", "OK"), listing(1, 2, "J1", "o", "s", "OK")], LISTING_SCHEMA)
     conformed = R.conform_runs(R.drop_unnamed_runs(pages), "AJF")
     assert conformed.columns[:15] == RUN_COLUMNS and [r.source_origin for r in conformed.collect()] == ["AJF"]
+
+
+def test_blacklist_changes_between_listings(spark):
+    def page(*names):
+        cells = "".join(f"<tr><td>{i}</td><td>{n}</td><td>F</td><td></td><td>c</td></tr>" for i, n in enumerate(names, 1))
+        return f'<table class="x tablesorter"><tr><th>n</th><th>job</th></tr>{cells}</table>'
+
+    hours = {5: 0, 2: 1, 3: 1, 4: 2, 1: 3, 6: 4}
+    html = {5: page("A", "B", "B"), 2: page("B", "C"), 3: page("B", "C"), 4: "<p>Session expired</p>", 1: page(), 6: page("A")}
+    rows = [(i, "blacklist", "", T0 + dt.timedelta(hours=hours[i]), html[i]) for i in html] + [(9, "active", "", T0, page("Z"))]
+    parsed = feeds.parse_pages(spark.createDataFrame(rows, "page_id long, feed string, url string, fetched_at timestamp_ntz, html string"))
+    got = reports.blacklist_feed_changes(parsed, feeds.read_blacklist_feed(feeds.extract_feed_tables(parsed)))
+    assert sorted((r.page_id, r.job_name, r.change) for r in got.collect()) == [
+        (1, "B", "removed"), (1, "C", "removed"), (2, "A", "removed"), (2, "C", "added"), (6, "A", "added"),
+    ]

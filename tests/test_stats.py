@@ -19,19 +19,22 @@ def test_exact_percentiles_nearest_rank(spark):
         assert got[g] == (n, values[math.ceil(0.5 * n) - 1], values[math.ceil(0.95 * n) - 1])
 
 
-def test_bucketed_top_k_equals_plain_rank(spark):
+def test_top_k_per_group_equals_plain_rank(spark):
     rnd = random.Random(3)
-    rows = [(rnd.choice(["t1", "t2", None]), f"r{i}", rnd.randint(1, 6)) for i in range(300)]
+    rows = [(rnd.choice(["t1", "t2", None]), f"r{i}", rnd.choice([None, *range(1, 7)])) for i in range(60)]
+    rows += [("ties", f"r{i}", 1) for i in range(40)] + [("nulls", "r", None), ("nulls", None, None)]
     df = spark.createDataFrame(rows, "error_type string, error_reason string, n long")
-    plain = stats.top_k_per_group(df, ["error_type"], "n", 5)
-    salted = stats.top_k_per_group(df, ["error_type"], "n", 5, item="error_reason", buckets=7)
-    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
+    for k in (1, 5, 12):
+        want = [(*r, 1 + sum(o[0] == r[0] and (o[2] or 0) > (r[2] or 0) for o in rows)) for r in rows]
+        got = stats.top_k_per_group(df, ["error_type"], "n", k)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted((r for r in want if r[3] <= k), key=repr)
 
 
 def test_top_k_with_ties_keeps_boundary_ties(spark):
     df = spark.createDataFrame([("a", 5), ("b", 4), ("c", 4), ("d", 1)], "job_name string, c long")
-    got = sorted((r.job_name, r["rank"]) for r in stats.top_k_with_ties(df, "job_name", "c", 2).collect())
+    got = sorted((r.job_name, r["rank"]) for r in stats.top_k_with_ties(df, "c", 2).collect())
     assert got == [("a", 1), ("b", 2), ("c", 2)]
+    assert stats.top_k_with_ties(df.limit(0), "c", 2).count() == 0
 
 
 def test_global_rank_matches_window_rank(spark):

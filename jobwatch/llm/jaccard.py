@@ -35,9 +35,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.llm.buffers import BYTE_CODES, RollingHash, ascii_lower, mix, spread, text_chunks, words
-from jobwatch.llm.components import components
 from jobwatch.llm.filters import key_filter, passes, place
 from jobwatch.llm.storage import release_shuffles, stored
+from jobwatch.operators.graph import linked_groups
 from jobwatch.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -218,7 +218,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     first = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = _alike(first, sets).checkpoint()
     # What is left: pairs of different components in one list, the smaller components against the rest.
-    labels = components(links)
+    labels = linked_groups(links)
     marked = keys.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     most = marked.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
     mixed = marked.join(most.filter("parts > 1"), "shingle")
@@ -261,7 +261,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     partnered = stored(counts.join(owners, "set_id").filter(F.col("count") * 10_000 >= F.col("n") * (PERCENT - 50) * PERCENT).select("set_id", "doc_id"), "partnered_sets")
     release_shuffles(docs.sparkSession)
     sets = stored(_sets(docs, partnered), "shingle_sets")
-    groups = components(link_sets(sets))
+    groups = linked_groups(link_sets(sets))
     release_shuffles(docs.sparkSession)
     rows = measured.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = rows.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

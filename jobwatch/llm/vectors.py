@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.llm.components import components
+from jobwatch.operators.graph import linked_groups
 from jobwatch.session import ensure_checkpoint_dir
 
 LEAST_COSINE = 0.9
@@ -210,7 +210,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     for r in lengths:
         found = found.union(_links(nodes.filter(F.size("vector") == r["length"]), r["count"], least_cosine))
     same_id = rows.select("node", F.min("node").over(Window.partitionBy("vec_id")).alias("linked")).filter("node <> linked")
-    groups = components(found.select(F.col("node").alias("a"), F.col("linked").alias("b")).union(same_id))
+    groups = linked_groups(found.select(F.col("node").alias("a"), F.col("linked").alias("b")).union(same_id))
     known = (
         nodes.select("node", "copies", "least_id")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -8,9 +8,12 @@ few.
 
 To spread the family over a cluster, each string belongs to an anchor, the
 16-byte string in it with the least hash. Equal strings have equal anchors, so
-the strings of one anchor need to be compared only with each other. Anchors
-that a single document has are left out: none of their strings repeats. Strings
-that follow each other mostly share the anchor and travel as one segment.
+the strings of one anchor need to be compared only with each other. Strings that
+follow each other mostly share the anchor and form one segment.
+
+Segments are told apart by their hashes first, without their texts. One that a
+smaller document also has goes as a whole. Of the others, only the texts of those
+whose anchor stands in a different segment of another document are looked up.
 """
 
 from __future__ import annotations
@@ -33,13 +36,19 @@ ANCHOR_BYTES = 16
 BATCH_STRINGS = 500_000
 """A batch for the index family has about so many strings."""
 
+_COUNT_BITS = 6
+"""A segment has at most ``MATCH_BYTES - ANCHOR_BYTES + 1`` strings."""
+_ANCHOR_BITS = 25
+"""So much of an anchor's hash deals the segments out."""
+
 
 def segments(data: np.ndarray, offsets: np.ndarray, match: int = MATCH_BYTES, anchor: int = ANCHOR_BYTES) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: document, first string, number of strings, and the anchor's hash."""
+    """Runs of strings with one anchor: document, first string, number of strings, and the hashes of the anchor and of the whole run."""
     counts = np.maximum(np.diff(offsets) - match + 1, 0)
     if not counts.sum():
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    keys = RollingHash(BYTE_CODES[data], exact=False).windows(anchor)  # strings are compared later on
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    hashes = RollingHash(BYTE_CODES[data])
+    keys = hashes.windows(anchor)
     # Hash above, position below: of equal anchors the first one counts.
     least = keys & np.uint64(0xFFFFFFFF00000000)
     least |= np.arange(len(keys), dtype=np.uint64)
@@ -52,7 +61,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, match: int = MATCH_BYTES, an
     anchors = (least[strings] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     owner = np.repeat(np.arange(len(counts)), counts)
     first = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])))
-    return owner[first], strings[first], np.diff(np.append(first, len(strings))), keys[anchors[first]]
+    start, count = strings[first], np.diff(np.append(first, len(strings)))
+    return owner[first], start, count, keys[anchors[first]], hashes.ranges(start, start + count + match - 1)
 
 
 class IndexFamily:
@@ -102,80 +112,80 @@ def runs(start: np.ndarray, end: np.ndarray, group: np.ndarray) -> tuple[np.ndar
 _ROW = "doc_id long, text_hash int"
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
-    """The distinct anchors of each document."""
+def _segments(docs: DataFrame) -> DataFrame:
+    """The segments of each document without their texts; ``place`` holds the first byte and the number of strings."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch):
-                owner, _, _, keys = segments(data, offsets)
-                order = np.lexsort((keys, owner))
-                owner, keys = owner[order], keys[order]
-                new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)]
-                rows = pa.array(first + owner[new])
-                yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), batch.column("doc_id").take(rows)], ["anchor", "doc_id"])
+                owner, start, count, anchors, keys = segments(data, offsets)
+                rows = pa.array(first + owner)
+                place = (start - offsets[owner]) << _COUNT_BITS | count
+                columns = [pa.array(anchors.view(np.int64)), pa.array(keys.view(np.int64)), *(batch.column(c).take(rows) for c in ("doc_id", "text_hash")), pa.array(place)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "segment", "doc_id", "text_hash", "place"])
 
-    return docs.mapInArrow(find, "anchor long, doc_id long")
+    return docs.mapInArrow(find, f"anchor long, segment long, {_ROW}, place long")
 
 
-def _shared_segments(docs: DataFrame) -> DataFrame:
-    """Segments whose anchor is among ``anchors``, with all their places in the document.
+def _marks(found: DataFrame) -> DataFrame:
+    """The segments of each text that go as a whole or must be looked up, as one number each.
 
-    Of equal segments in one chunk only the smallest document's has its text;
-    the others are repeats already, and their places are the ranges to remove.
+    From the top: the place, a part of the anchor's hash, and a bit that is set
+    if a smaller document has the same segment.
     """
+    same, near = Window.partitionBy("anchor", "segment"), Window.partitionBy("anchor")
+    known = F.col("doc_id") > F.col("first")
+    anchor = F.col("anchor").bitwiseAND(F.lit((1 << _ANCHOR_BITS) - 1))
+    mark = F.shiftleft("place", _ANCHOR_BITS + 1) + F.shiftleft(anchor, 1) + known.cast("long")
+    return (
+        found.repartition("anchor")
+        .withColumn("first", F.min("doc_id").over(same))
+        .withColumns({"least": F.min("doc_id").over(near), "most": F.max("doc_id").over(near), "one": F.min("segment").over(near), "other": F.max("segment").over(near)})
+        .filter(known | (F.col("least") < F.col("most")) & (F.col("one") < F.col("other")))
+        .select("doc_id", "text_hash", mark.alias("mark"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_list("mark").alias("marks"))
+    )
+
+
+def _marked_segments(docs: DataFrame) -> DataFrame:
+    """The texts of the segments to look up, with their places, and the ranges of those that go as a whole, without text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
-            shared, until = lists.values.to_numpy().view(np.uint32).astype(np.uint64), lists.offsets.to_numpy()
+            lists = batch.column("marks")
+            marks, until = lists.values.to_numpy(), lists.offsets.to_numpy()
             for first, end, data, offsets in text_chunks(batch):
-                owner, start, count, keys = segments(data, offsets)
-                # An anchor counts if its own document lists it: look up both together.
-                listed = np.repeat(np.arange(end - first), np.diff(until[first : end + 1])).astype(np.uint64)
-                salt = np.uint64(0x9E3779B97F4A7C15)
-                keys &= np.uint64(0x7FFFFFFF)
-                keep = np.isin(keys ^ (owner.astype(np.uint64) * salt), shared[until[first] : until[end]] ^ (listed * salt))
-                owner, start, count, keys = owner[keep], start[keep], count[keep], keys[keep]
-                if not len(owner):
-                    continue
-                stop = start + count + MATCH_BYTES - 1
-                which = pd.factorize(RollingHash(BYTE_CODES[data]).ranges(start, stop))[0]
-                doc = ids[first + owner]
-                least = np.full(which.max() + 1, np.iinfo(np.int64).max)
-                np.minimum.at(least, which, doc)
-                again = doc > least[which]
-                o, s = owner[again], start[again] - offsets[owner[again]]
-                s, e, o = runs(s, s + (stop - start)[again], o)
-                yield _segment_rows(batch, first, o, None, None, s, e)
-                # Equal segments of one document become one row with several places.
-                rest = np.flatnonzero(~again)
-                order = rest[np.lexsort((start[rest], which[rest], owner[rest]))]
-                new = np.append(True, (which[order][1:] != which[order][:-1]) | (owner[order][1:] != owner[order][:-1]))[: len(order)]
-                at = np.flatnonzero(new)
-                one = order[at]
-                plain = data.tobytes()
-                texts = [plain[a:b] for a, b in zip(start[one].tolist(), stop[one].tolist(), strict=True)]
-                places = start[order] - offsets[owner[order]]
-                yield _segment_rows(batch, first, owner[one], keys[one].astype(np.uint32).view(np.int32), texts, places, None, np.append(at, len(order)))
-
-    return docs.select("doc_id", F.hash("text").alias("text_hash"), "text", "anchors").mapInArrow(cut, f"anchor int, {_ROW}, segment binary, starts array<int>, ends array<int>")
-
-
-def _segment_rows(batch: pa.RecordBatch, first: int, owner: np.ndarray, keys: np.ndarray | None, texts: list[bytes] | None, starts: np.ndarray, ends: np.ndarray | None, offsets: np.ndarray | None = None) -> pa.RecordBatch:
-    n, rows = len(owner), pa.array(first + owner)
-    each = pa.array((np.arange(n + 1) if offsets is None else offsets).astype(np.int32))
-    doc, text = (batch.column(c).take(rows) for c in ("doc_id", "text_hash"))
+                owner = np.repeat(np.arange(end - first), np.diff(until[first : end + 1]))
+                mine = marks[until[first] : until[end]]
+                order = np.lexsort((mine, owner))
+                mine, owner = mine[order], owner[order]
+                known, place = (mine & 1).astype(bool), mine >> (_ANCHOR_BITS + 1)
+                start = place >> _COUNT_BITS
+                size = (place & ((1 << _COUNT_BITS) - 1)) + MATCH_BYTES - 1
+                s, e, o = runs(start[known], (start + size)[known], owner[known])
+                yield _segment_rows(batch, first + o, (first + o).astype(np.int32), None, s, e)
+                start, size, owner = start[~known], size[~known], owner[~known]
+                texts = data[spread(offsets[owner] + start, size)]
+                edges = np.append(0, np.cumsum(size)).astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(edges), pa.py_buffer(texts)])
+                anchor = (mine[~known] >> 1 & ((1 << _ANCHOR_BITS) - 1)).astype(np.int32)
+                yield _segment_rows(batch, first + owner, anchor, texts, start, None)
+
+    return docs.select("doc_id", "text_hash", "text", "marks").mapInArrow(cut, f"anchor int, {_ROW}, segment binary, start int, end int")
+
+
+def _segment_rows(batch: pa.RecordBatch, rows: np.ndarray, anchor: np.ndarray, texts: pa.Array | None, start: np.ndarray, end: np.ndarray | None) -> pa.RecordBatch:
+    n = len(rows)
     return pa.RecordBatch.from_arrays(
         [
-            doc.cast(pa.int32(), safe=False) if keys is None else pa.array(keys),
-            doc,
-            text,
-            pa.nulls(n, pa.binary()) if texts is None else pa.array(texts, pa.binary()),
-            pa.ListArray.from_arrays(each, pa.array(starts.astype(np.int32))),
-            pa.nulls(n, pa.list_(pa.int32())) if ends is None else pa.ListArray.from_arrays(each, pa.array(ends.astype(np.int32))),
+            pa.array(anchor),
+            *(batch.column(c).take(pa.array(rows)) for c in ("doc_id", "text_hash")),
+            pa.nulls(n, pa.binary()) if texts is None else texts,
+            pa.array(start.astype(np.int32)),
+            pa.nulls(n, pa.int32()) if end is None else pa.array(end.astype(np.int32)),
         ],
-        ["anchor", "doc_id", "text_hash", "segment", "starts", "ends"],
+        ["anchor", "doc_id", "text_hash", "segment", "start", "end"],
     )
 
 
@@ -187,7 +197,7 @@ def _repeats(rows: DataFrame) -> DataFrame:
         for batch in batches:
             decided = batch.filter(batch.column("segment").is_null())
             if decided.num_rows:
-                yield decided.select(["doc_id", "text_hash", "starts", "ends"])
+                yield decided.select(["doc_id", "text_hash", "start", "end"])
             batch = batch.filter(batch.column("segment").is_valid())
             if batch.num_rows:
                 waiting.append(batch)
@@ -198,7 +208,7 @@ def _repeats(rows: DataFrame) -> DataFrame:
         if waiting:
             yield _look_up(family, waiting)
 
-    return rows.mapInArrow(look_up, f"{_ROW}, starts array<int>, ends array<int>")
+    return rows.mapInArrow(look_up, f"{_ROW}, start int, end int")
 
 
 def _look_up(family: IndexFamily, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -212,51 +222,37 @@ def _look_up(family: IndexFamily, batches: list[pa.RecordBatch]) -> pa.RecordBat
     hit = np.flatnonzero(family.add(strings, batch.column("doc_id").to_numpy()[row]))
     inside = at[hit] - begin[row[hit]]
     start, end, row = runs(inside, inside + MATCH_BYTES, row[hit])
-    # Every place of the segment in its document has the same ranges.
-    places = batch.column("starts")
-    until = places.offsets.to_numpy().astype(np.int64)
-    times = np.diff(until)[row]
-    place = places.values.to_numpy()[spread(until[row] - until[0], times)] if len(row) else np.zeros(0, np.int64)
-    start, end, row = place + np.repeat(start, times), place + np.repeat(end, times), np.repeat(row, times)
-    order = np.lexsort((start, row))
-    start, end, row = runs(start[order].astype(np.int64), end[order].astype(np.int64), row[order])
-    rows, first = np.unique(row, return_index=True)
-    offsets = pa.array(np.append(first, len(row)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (start, end)]
-    return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), batch.column("text_hash").take(pa.array(rows)), *lists], ["doc_id", "text_hash", "starts", "ends"])
+    place = batch.column("start").to_numpy()[row]
+    rows = pa.array(row)
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(c).take(rows) for c in ("doc_id", "text_hash")), *(pa.array((place + x).astype(np.int32)) for x in (start, end))], ["doc_id", "text_hash", "start", "end"]
+    )
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """The byte ranges of each text that smaller documents have.
 
     Returns the rows of ``docs`` as ``doc_id``, ``text``, ``text_hash`` and
-    ``ranges``: lists of starts and ends in the UTF-8 text, which may overlap,
-    and the hash of the text that they belong to, as ids may repeat.
+    ``ranges`` in the UTF-8 text, which may overlap: each is one number, its start
+    in the upper half and its end in the lower one. Ids may repeat, so the hash
+    tells which text a range belongs to.
     Rows with the same id don't count as repeats of each other. A row without
     an id keeps all its text and makes no other lose any.
     """
     rows = docs.select("doc_id", "text")
     if rows.schema["doc_id"].dataType != LongType():
         rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = rows.withColumn("text_hash", F.hash("text"))
     named = rows.filter("doc_id is not null")
-    lists = Window.partitionBy("anchor")
-    shared = stored(
-        _anchors(named)
-        .withColumn("least", F.min("doc_id").over(lists))
-        .withColumn("most", F.max("doc_id").over(lists))
-        .filter("least < most")
-        .select("doc_id", F.col("anchor").bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("anchor"))  # half a hash is enough within a document
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("anchors")),
-        "shared_anchors",
-    )
+    marked = stored(_marks(_segments(named)), "marked_segments")
     release_shuffles(docs.sparkSession)
-    # Both joins deal the texts out by id, so Spark does it once.
-    found = _repeats(_shared_segments(named.join(shared, "doc_id")).repartition("anchor").sortWithinPartitions("doc_id"))
-    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "starts", "ends")).alias("ranges"))
-    nameless = rows.filter("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    return named.join(ranges, "doc_id", "left").unionByName(nameless).withColumn("text_hash", F.hash("text"))
+    # Both joins deal the texts out by the same columns, so Spark does it once.
+    text = ["doc_id", "text_hash"]
+    found = _repeats(_marked_segments(named.join(marked, text)).repartition("anchor").sortWithinPartitions("doc_id"))
+    place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    ranges = found.groupBy(*text).agg(F.collect_list(place).alias("ranges"))
+    nameless = rows.filter("doc_id is null").withColumn("ranges", F.lit(None).cast("array<long>"))
+    return named.join(ranges, text, "left").unionByName(nameless)
 
 
 def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
@@ -270,13 +266,10 @@ def remaining(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes,
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, int]]:
     """What is left of each text, as ``remaining`` tells."""
     lists = batch.column("ranges")
-    until = lists.offsets.to_numpy()
-    of, starts, ends = (lists.values.field(i) for i in range(3))
-    of, at, starts, ends = of.to_numpy(), starts.offsets.to_numpy(), starts.values.to_numpy(), ends.values.to_numpy()
-    for i, (text, own) in enumerate(zip(batch.column("text"), batch.column("text_hash").to_numpy(), strict=True)):
-        mine = until[i] + np.flatnonzero(of[until[i] : until[i + 1]] == own)
-        places = spread(at[mine], at[mine + 1] - at[mine])
-        yield remaining(text.as_buffer().to_pybytes() if text.is_valid else b"", starts[places], ends[places])
+    until, ranges = lists.offsets.to_numpy(), lists.values.to_numpy()
+    for i, text in enumerate(batch.column("text")):
+        mine = ranges[until[i] : until[i + 1]]
+        yield remaining(text.as_buffer().to_pybytes() if text.is_valid else b"", mine >> 32, mine & 0xFFFFFFFF)
 
 
 def removal_summary(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobwatch.llm import backoff, bpe, decontamination, jaccard, language, pages, quality, repeats, token_files, vectors
@@ -79,6 +80,17 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, texts):
     assert repeats.removal_summary(no_docs).count() == 0
 
 
+def test_texts_of_copies_are_not_looked_up(spark):
+    # Made-up words. Only the passages around the one changed word need their texts compared.
+    text = words(random.Random(8), 200)
+    changed = " ".join(text[:100] + ["changed"] + text[101:])
+    docs = spark.createDataFrame([(i, " ".join(text)) for i in range(1, 40)] + [(40, changed)], "doc_id long, text string").repartition(8)
+    marks = repeats._marks(repeats._segments(docs.withColumn("text_hash", F.hash("text"))))
+    looked_up = {r.doc_id: sum(mark % 2 == 0 for mark in r.marks) for r in marks.collect()}
+    assert looked_up.keys() == set(range(1, 41))
+    assert not any(looked_up[i] for i in range(2, 40)) and 0 < looked_up[40] < 10 and looked_up[1] < 10
+
+
 def test_index_family_keeps_few_levels():
     family, rng = repeats.IndexFamily(), random.Random(2)
     seen: dict[bytes, int] = {}

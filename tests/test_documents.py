@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from jobwatch.sources import definitions as D
 from jobwatch.sources import feeds as FD
-from jobwatch.sources.documents import listing_rows, parse_document
+from jobwatch.sources.documents import ROWS_AT_ONCE, extract_batches, listing_rows, parse_document
 
 # Made-up export and listing pages for the tests.
 EXPORT = """<?xml version="1.0" encoding="utf-8"?>
@@ -131,3 +133,13 @@ def test_read_landed_files(spark, scratch):
     assert names == ["a.xml", "b_xml"]
     jobs = D.extract_jobs(D.parse_definitions(D.scan_definition_files(files))).collect()
     assert sorted(r.job_name for r in jobs) == ["LOAD01", "LOAD02"]
+
+
+def test_parsed_rows_are_handed_on_in_small_frames():
+    # Made-up pages of 400 rows each.
+    page = "<table class=tablesorter>" + "<tr><td>a<td>b" * 400 + "</table>"
+    pages = pd.DataFrame({"page_id": range(100), "feed": "history", "fetched_at": pd.Timestamp("2026-12-01"), "html": page})
+    frames = list(extract_batches(iter([pages])))
+    assert max(map(len, frames)) < ROWS_AT_ONCE + 400
+    rows = pd.concat(frames)
+    assert list(zip(rows.page_id, rows.row_pos)) == [(i, n) for i in range(100) for n in range(1, 401)]

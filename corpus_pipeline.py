@@ -40,16 +40,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those that held nothing else go.
 
-    Null and empty texts stay as they are. Of rows with the same id and text
-    all stay, with the other columns of one of them.
+    Null and empty texts stay as they are, and so do all rows with the same id and text.
     """
-    kept = repeats.without_repeats(docs).withColumnRenamed("text", "kept")
     others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
-    empty = F.when(F.length("text") == 0, F.lit(True)).when(F.col("text").isNotNull(), F.lit(False)).alias("empty")
-    rows = docs.select("doc_id", F.hash("text").alias("text_hash"), empty, others).dropDuplicates(["doc_id", "text_hash"])
-    both = rows.join(kept, ["doc_id", "text_hash"]).filter((F.col("kept") != "") | F.coalesce("empty", F.lit(True)))
-    new = {"text": F.when(F.col("empty").isNotNull(), F.col("kept")), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    return both.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
+    rows = docs.filter("doc_id is not null").select("doc_id", "text", F.length("text").alias("length"), others)
+    left = repeats.without_repeats(rows).filter("text <> '' or coalesce(length, 0) = 0")
+    new = {"text": F.when(F.col("length").isNotNull(), F.col("text")), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return left.select(*(new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ def _marked_segments(docs: DataFrame) -> DataFrame:
                 anchor = (mine[~known] >> 1 & ((1 << _ANCHOR_BITS) - 1)).astype(np.int32)
                 yield _segment_rows(batch, first + owner, anchor, texts, start, None)
 
-    return docs.select("doc_id", "text_hash", "text", "marks").mapInArrow(cut, f"anchor int, {_ROW}, segment binary, start int, end int")
+    return docs.mapInArrow(cut, f"anchor int, {_ROW}, segment binary, start int, end int")
 
 
 def _segment_rows(batch: pa.RecordBatch, rows: np.ndarray, anchor: np.ndarray, texts: pa.Array | None, start: np.ndarray, end: np.ndarray | None) -> pa.RecordBatch:
@@ -232,14 +232,14 @@ def _look_up(family: IndexFamily, batches: list[pa.RecordBatch]) -> pa.RecordBat
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """The byte ranges of each text that smaller documents have.
 
-    Returns the rows of ``docs`` as ``doc_id``, ``text``, ``text_hash`` and
+    Returns the rows of ``docs`` with all their columns, ``text_hash`` and the
     ``ranges`` in the UTF-8 text, which may overlap: each is one number, its start
     in the upper half and its end in the lower one. Ids may repeat, so the hash
     tells which text a range belongs to.
     Rows with the same id don't count as repeats of each other. A row without
     an id keeps all its text and makes no other lose any.
     """
-    rows = docs.select("doc_id", "text")
+    rows = docs
     if rows.schema["doc_id"].dataType != LongType():
         rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
     rows = rows.withColumn("text_hash", F.hash("text"))
@@ -289,15 +289,18 @@ def removal_summary(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
             )
 
-    return repeated_ranges(docs).mapInArrow(summarise, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return repeated_ranges(docs.select("doc_id", "text")).mapInArrow(summarise, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the ``text`` that is left, and the ``text_hash`` of the whole one; where a range cuts a character in two, what is left of it goes too."""
+    """The rows of ``docs`` with the ``text`` that is left, empty for null ones; where a range cuts a character in two, what is left of it goes too."""
+    ranges = repeated_ranges(docs)
+    columns = ranges.drop("text_hash", "ranges")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [kept.decode("utf-8", "ignore") for kept, _, _ in _rows(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("text_hash")], ["doc_id", "text", "text_hash"])
+            texts = pa.array([kept.decode("utf-8", "ignore") for kept, _, _ in _rows(batch)], pa.string())
+            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch.column(c) for c in names], names)
 
-    return repeated_ranges(docs).mapInArrow(remove, "doc_id long, text string, text_hash int")
+    names = columns.columns
+    return ranges.mapInArrow(remove, columns.schema)

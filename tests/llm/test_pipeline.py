@@ -50,6 +50,14 @@ def test_stages_on_odd_rows(spark, folder):
     assert 44 not in ids(clean) and {41, 50, 51} <= set(ids(clean)) and clean.columns == docs.columns
 
 
+def test_cutting_passages_needs_no_join_for_the_other_columns(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
+    assert {r.left for r in cut.collect()} == {7}
+
+
 def test_an_empty_table_passes_through(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:

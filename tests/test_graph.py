@@ -106,3 +106,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - r[idx[v]]) < 1e-9 * max(1.0, r[idx[v]] * 1e3)
+
+
+def test_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, cut = [], graph.cut
+    monkeypatch.setattr(graph, "cut", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or cut(rows))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c"), ("c", "d"), ("x", "y"), ("y", "x")], "src string, dst string")
+    graph.longest_path_levels(edges)
+    rounds = plans[3:]
+    assert rounds and all("SortMergeJoin" in p and "Broadcast" not in p for p in rounds)

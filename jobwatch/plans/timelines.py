@@ -64,9 +64,10 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
         .agg(F.count_if(failed).alias("failed"), F.max(F.when(succeeded, F.col("start_time"))).alias("success"))
         .withColumn("day", C.start_day_text("start_time"))
     )
-    later_today = Window.partitionBy("job_name", "day").orderBy("start_time").rowsBetween(0, Window.unboundedFollowing)
+    # From the latest moment backwards each row adds one value; a frame up to the end would be gone through again for every row.
+    later_today = Window.partitionBy("job_name", "day").orderBy(F.desc("start_time")).rowsBetween(Window.unboundedPreceding, 0)
     today = moments.withColumn("next_today", F.min("success").over(later_today)).where("failed > 0")
-    later_days = Window.partitionBy("job_name").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    later_days = Window.partitionBy("job_name").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = moments.groupBy("job_name", "day").agg(F.min("success").alias("first")).select("job_name", "day", F.min("first").over(later_days).alias("next_day"))
     incidents = (
         today.join(days, ["job_name", "day"])
@@ -90,7 +91,7 @@ def missed_scheduled_runs(runs: DataFrame, as_of: dt.date) -> DataFrame:
         .select("job_name", "day", F.lit(None).cast("date").alias("ran"))
     )
     missed = due.join(days, ["job_name", "day"], "left_anti")
-    by_day = Window.partitionBy("job_name").orderBy("day")
+    earlier, later = (Window.partitionBy("job_name").orderBy(day).rowsBetween(Window.unboundedPreceding, -1) for day in (F.asc("day"), F.desc("day")))
     return (
         days.withColumn("ran", F.col("day"))
         .unionByName(missed)
@@ -98,8 +99,8 @@ def missed_scheduled_runs(runs: DataFrame, as_of: dt.date) -> DataFrame:
             "job_name",
             "day",
             "ran",
-            F.max("ran").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("last_run_day"),
-            F.min("ran").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("next_run_day"),
+            F.max("ran").over(earlier).alias("last_run_day"),
+            F.min("ran").over(later).alias("next_run_day"),
         )
         .where("ran is null")
         .drop("ran")
@@ -111,9 +112,10 @@ def blacklist_listings(log: DataFrame) -> DataFrame:
     day = F.when(F.col("change_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("change_date", "yyyy-MM-dd"))
     changes = log.where(F.col("change").isin("added", "removed")).select("job_name", "change", day.alias("day")).where("day is not null").distinct()
     by_day = Window.partitionBy("job_name").orderBy("day", "change")
+    later = Window.partitionBy("job_name").orderBy(F.desc("day"), F.desc("change")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         changes.withColumn("before", F.lag("change").over(by_day))
-        .withColumn("removed_on", F.min(F.when(F.col("change") == "removed", F.col("day"))).over(by_day.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("removed_on", F.min(F.when(F.col("change") == "removed", F.col("day"))).over(later))
         .where("change = 'added' and (before is null or before = 'removed')")
         .select("job_name", F.col("day").alias("added_on"), "removed_on")
     )

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobwatch import jobs
 from jobwatch.plans import timelines
@@ -50,6 +51,16 @@ def test_incidents_equal_a_walk_through_each_job(spark, days):
     assert sum(r.failed_runs for r in got) == sum(is_failed(r) and moment(r["start_time"]) is not None for r in runs)
 
 
+def test_incidents_of_a_job_that_runs_every_second(spark):
+    second = F.date_format(F.timestamp_seconds(F.lit(1_796_083_200) + F.col("id")), "yyyyMMddHHmmss")
+    status = F.when(F.col("id") % 1000 == 999, "OK").otherwise("NOTOK")
+    runs = spark.range(86_400).select(F.lit("poll").alias("job_name"), second.alias("start_time"), status.alias("execution_status"))
+    found = timelines.failure_incidents(runs)
+    # A window frame that is gone through anew for each row takes the square of a day's runs.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert found.agg(F.count("*"), F.sum("failed_runs"), F.count("recovered_at")).first()[:] == (87, 86_314, 86)
+
+
 def test_missed_runs(spark):
     day = dt.date(2026, 12, 1)
     ran = {

@@ -16,6 +16,7 @@ from jobwatch.clock import run_clock
 from jobwatch.operators.runs import RUN_COLUMNS, unify_runs
 from jobwatch.plans import analytics, monitoring, reports
 from jobwatch.sources import feeds
+from jobwatch.sources.documents import extract_batches
 from jobwatch.sources.tables import table_path
 from jobwatch.streaming import feeds as streams
 
@@ -156,3 +157,26 @@ def test_stuck_stream_alerts_once_from_the_first_page(spark, sf001, scratch):
             want.setdefault((name, r.order_id, r.order_date, r.start_time), (r.fetched_at, round(minutes, 2), known[name]))
     assert want and len(got) == len(want)
     assert {tuple(r[:4]): (r.first_seen, float(r.running_minutes), r.job_median) for r in got} == want
+
+
+def test_python_gets_few_pages_at_a_time(spark, tmp_path, monkeypatch):
+    # Made-up pages: one lists a failed run, the others have no listing.
+    row = "".join(f"<td>{c}</td>" for c in ["o1", "LOAD01", "F", "A", "S", "261201", "20261201010000", "20261201020000", "h", "u", "NOTOK"])
+    html = F.when(F.col("id") == 0, f"<table class='tablesorter'><tr>{row}</tr></table>").otherwise("<p>none</p>")
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("active").alias("feed"), F.lit("u").alias("url"), F.lit(dt.datetime(2026, 12, 2)).cast("timestamp_ntz").alias("fetched_at"), html.alias("html"))
+    pages.coalesce(1).write.parquet(str(tmp_path / "pages"))
+
+    def few(batches):
+        for pages in batches:
+            assert len(pages) <= 64
+            yield from extract_batches(iter([pages]))
+
+    monkeypatch.setattr(feeds, "extract_batches", few)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        assert [r.job_name for r in streams.run_alert_stream(spark, str(tmp_path / "pages"), str(tmp_path / "alerts")).collect()] == ["LOAD01"]
+        assert spark.conf.get(key) == "10000"
+    finally:
+        spark.conf.set(key, before)

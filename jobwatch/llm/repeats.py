@@ -33,8 +33,10 @@ from jobwatch.llm.storage import release_shuffles, stored
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
-BATCH_STRINGS = 500_000
+BATCH_STRINGS = 250_000
 """A batch for the index family has about so many strings."""
+CHUNK_BYTES = (1 << 20) - 2
+"""Texts are hashed in chunks of about this size; the hashes take many times as much memory."""
 
 _COUNT_BITS = 6
 """A segment has at most ``MATCH_BYTES - ANCHOR_BYTES + 1`` strings."""
@@ -117,7 +119,7 @@ def _segments(docs: DataFrame) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in text_chunks(batch):
+            for first, _, data, offsets in text_chunks(batch, limit=CHUNK_BYTES):
                 owner, start, count, anchors, keys = segments(data, offsets)
                 rows = pa.array(first + owner)
                 place = (start - offsets[owner]) << _COUNT_BITS | count
@@ -189,30 +191,33 @@ def _segment_rows(batch: pa.RecordBatch, rows: np.ndarray, anchor: np.ndarray, t
     )
 
 
-def _repeats(rows: DataFrame) -> DataFrame:
-    """The ranges to remove, from segments that lie with all others of their anchor, in order of document."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, waiting, strings = IndexFamily(), [], 0
-        for batch in batches:
-            decided = batch.filter(batch.column("segment").is_null())
-            if decided.num_rows:
-                yield decided.select(["doc_id", "text_hash", "start", "end"])
-            batch = batch.filter(batch.column("segment").is_valid())
-            if batch.num_rows:
-                waiting.append(batch)
-                strings += batch.column("segment").nbytes // 2
-            if strings >= BATCH_STRINGS:
-                yield _look_up(family, waiting)
-                waiting, strings = [], 0
-        if waiting:
-            yield _look_up(family, waiting)
-
-    return rows.mapInArrow(look_up, f"{_ROW}, start int, end int")
-
-
-def _look_up(family: IndexFamily, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    batch = pa.concat_batches(batches) if len(batches) > 1 else batches[0]
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranges to remove, from segments that lie with all others of their anchor, in order of anchor and document."""
+    family, waiting, strings = IndexFamily(), [], 0
+    for batch in batches:
+        decided = batch.filter(batch.column("segment").is_null())
+        if decided.num_rows:
+            yield decided.select(["doc_id", "text_hash", "start", "end"])
+        batch = batch.filter(batch.column("segment").is_valid())
+        if batch.num_rows:
+            waiting.append(batch)
+            strings += batch.column("segment").nbytes // 2
+        if strings >= BATCH_STRINGS:
+            ready = pa.concat_batches(waiting)
+            anchors = ready.column("anchor").to_numpy()
+            last = int(np.searchsorted(anchors, anchors[-1]))
+            if last:
+                # Later strings can equal those of the last anchor only, so the others need not be kept.
+                yield _look_up(family, ready.slice(0, last))
+                family = IndexFamily()
+            yield _look_up(family, ready.slice(last))
+            waiting, strings = [], 0
+    if waiting:
+        yield _look_up(family, pa.concat_batches(waiting))
+
+
+def _look_up(family: IndexFamily, batch: pa.RecordBatch) -> pa.RecordBatch:
+    batch = batch.sort_by("doc_id")
     data = np.frombuffer(b"".join(batch.column("segment").to_pylist()), np.uint8)
     lengths = np.array(batch.column("segment").to_pandas().str.len(), np.int64)
     begin, counts = np.cumsum(lengths) - lengths, lengths - MATCH_BYTES + 1
@@ -248,7 +253,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     release_shuffles(docs.sparkSession)
     # Both joins deal the texts out by the same columns, so Spark does it once.
     text = ["doc_id", "text_hash"]
-    found = _repeats(_marked_segments(named.join(marked, text)).repartition("anchor").sortWithinPartitions("doc_id"))
+    looked_up = _marked_segments(named.join(marked, text)).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    found = looked_up.mapInArrow(_repeats, f"{_ROW}, start int, end int")
     place = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     ranges = found.groupBy(*text).agg(F.collect_list(place).alias("ranges"))
     nameless = rows.filter("doc_id is null").withColumn("ranges", F.lit(None).cast("array<long>"))

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -103,6 +104,33 @@ def test_index_family_keeps_few_levels():
     assert len(family.levels) <= 1 + math.log2(40)
 
 
+def test_strings_of_finished_anchors_are_not_kept(monkeypatch):
+    # Made-up segments of 60 bytes, which have 11 strings each. The frequent anchor 30 takes many batches.
+    rng, kept = random.Random(6), []
+
+    class Watched(repeats.IndexFamily):
+        def add(self, strings, docs):
+            found = super().add(strings, docs)
+            kept.append(sum(len(array) for array, _ in self.levels))
+            return found
+
+    monkeypatch.setattr(repeats, "IndexFamily", Watched)
+    monkeypatch.setattr(repeats, "BATCH_STRINGS", 1_000)
+    rows, expected = [], set()
+    for anchor in range(200):
+        texts, seen = [rng.randbytes(60) for _ in range(10)], set()
+        for doc in range(600 if anchor == 30 else 12):
+            text = rng.choice(texts)
+            if text in seen:
+                expected.add((doc, len(rows), 5, 65))
+            seen.add(text)
+            rows.append({"anchor": anchor, "doc_id": doc, "text_hash": len(rows), "segment": text, "start": 5, "end": None})
+    kinds = pa.schema({"anchor": pa.int32(), "doc_id": pa.int64(), "text_hash": pa.int32(), "segment": pa.binary(), "start": pa.int32(), "end": pa.int32()})
+    found = [tuple(r.values()) for batch in repeats._repeats(iter(pa.Table.from_pylist(rows, kinds).to_batches(50))) for r in batch.to_pylist()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert max(kept) < 2_000
+
+
 def test_similar_documents_equal_brute_force(docs, no_docs, texts):
     named = docs.filter("doc_id is not null")
     sets = []

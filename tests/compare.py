@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
@@ -19,6 +20,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    if Path(f"{data_dir}/embeddings.parquet").exists():
+        con.execute(f"CREATE VIEW embeddings AS SELECT * FROM read_parquet('{data_dir}/embeddings.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
